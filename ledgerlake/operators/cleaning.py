@@ -76,15 +76,24 @@ def dedup_latest(
     df: DataFrame,
     keys: Sequence[str] = ("file_name", "transaction_id"),
     order: Sequence[str] = ("received_time", "line_no"),
+    eligible: Column | None = None,
 ) -> DataFrame:
     """One row per ``keys``: the row greatest in ``order`` (compared left to right).
 
     Written as an aggregate, so each task combines its rows per key before the shuffle
-    and a key holding a large share of the rows never lands whole in one task.
+    and a key holding a large share of the rows never lands whole in one task. Rows
+    for which ``eligible`` is false never win, and keys without an eligible row vanish;
+    this drops rows inside the aggregate instead of filtering on parsed columns first.
     """
     rest = [c for c in df.columns if c not in keys]
-    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
+    ranking = F.struct(*[F.col(c) for c in order])
+    if eligible is not None:
+        ranking = F.when(eligible, ranking)
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), ranking)
+    out = df.groupBy(*keys).agg(best.alias("_best"))
+    if eligible is not None:
+        out = out.where(F.col("_best").isNotNull())
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
 
 
 def arrival_latency(df: DataFrame, event: str = "event_time", received: str = "received_time") -> DataFrame:
@@ -144,15 +153,18 @@ def silver_transform(
 ) -> DataFrame:
     """Clean typed records into routed Silver/dead-letter rows.
 
+    Rows missing a required value are dropped inside the deduplicating aggregate (they
+    can never be kept), which is the same as dropping them first.
+
     Output: ``file_name``, the ten columns (name and account hashed),
     ``latency_seconds``, ``record_status``, ``route`` and the storage partition
     ``feed``, ``year``, ``month``, ``day``, ``hour`` taken from the file name.
     """
-    kept = records.select("file_name", *[c for c in order if c not in RAW_COLUMNS], *RAW_COLUMNS)
+    extra = [c for c in dict.fromkeys((*keys, *order)) if c not in RAW_COLUMNS and c != "file_name"]
+    kept = records.select("file_name", *extra, *RAW_COLUMNS)
     cleaned = (
-        kept.transform(drop_null_required)
-        .transform(fill_defaults)
-        .transform(lambda df: dedup_latest(df, keys, order))
+        kept.transform(fill_defaults)
+        .transform(lambda df: dedup_latest(df, keys, order, eligible=~missing_required()))
         .transform(arrival_latency)
         .transform(lambda df: classify_lateness(df, normal_s, dead_s))
         .transform(mask_pii)
@@ -197,3 +209,42 @@ def status_counts(cleaned: DataFrame) -> DataFrame:
         *[F.count_if(F.col("record_status") == s).alias(s) for s in settings.STATUSES]
     )
     return counts.unpivot([], list(settings.STATUSES), "record_status", "records")
+
+
+def quarantine_reasons(lines: DataFrame) -> DataFrame:
+    """Strict intake: each invalid data line with the first reason that applies.
+
+    Reasons, in order: field_count (not exactly 10 fields), bad_transaction_id,
+    bad_customer_id, bad_branch_id (not a 32-bit integer), bad_amount (not a finite
+    decimal; NaN and Infinity are bad), bad_event_time, bad_received_time (not a valid
+    time), missing_received_time. Only the file name, line number and reason leave this
+    function; the raw text, which holds personal data, does not.
+    """
+    from ledgerlake.functions.casts import is_decimal_text, strict_int, strict_timestamp
+    from ledgerlake.functions.csv import csv_fields, field_at
+
+    fields = csv_fields(F.col("line"))
+    parsed = lines.select("file_name", "line_no", fields.alias("_f"))
+
+    def text(name: str) -> Column:
+        return field_at(F.col("_f"), RAW_COLUMNS.index(name) + 1)
+
+    def bad_int(name: str) -> Column:
+        return text(name).isNotNull() & strict_int(text(name)).isNull()
+
+    def bad_time(name: str) -> Column:
+        return text(name).isNotNull() & strict_timestamp(text(name)).isNull()
+
+    amount = text("amount")
+    finite = is_decimal_text(amount) & (F.abs(amount.try_cast("double")) != F.lit(float("inf")))
+    reason = (
+        F.when(F.size("_f") != len(RAW_COLUMNS), "field_count")
+        .when(bad_int("transaction_id"), "bad_transaction_id")
+        .when(bad_int("customer_id"), "bad_customer_id")
+        .when(bad_int("branch_id"), "bad_branch_id")
+        .when(amount.isNotNull() & ~F.coalesce(finite, F.lit(False)), "bad_amount")
+        .when(bad_time("event_time"), "bad_event_time")
+        .when(bad_time("received_time"), "bad_received_time")
+        .when(text("received_time").isNull(), "missing_received_time")
+    )
+    return parsed.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -2,40 +2,463 @@
 
 ``tables_dir`` holds the landing tables as Parquet: ``landing_lines``,
 ``landing_files`` and ``task_runs``. Jobs that store tables write them to a fresh folder
-below the session's ``spark.checkpoint.dir`` and return what they stored.
+below the session's ``spark.checkpoint.dir`` and return what they stored, read back.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import cleaning, marts
-from ledgerlake.schemas import RAW_COLUMNS
-from ledgerlake.session import configure
-from ledgerlake.sources import landing
+from ledgerlake import settings
+from ledgerlake.functions.names import feed_of, file_hour
+from ledgerlake.operators import audits, cleaning, incremental, marts, quality, runs, scoring
+from ledgerlake.plans import gold, hourly, silver
+from ledgerlake.schemas import DAILY_FACT_COLUMNS, HOURLY_FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from ledgerlake.session import configure, new_work_dir
+from ledgerlake.sources import bronze, landing, storage
 
+SILVER_OUTPUT = SILVER_COLUMNS + ("route",)
+BACKFILL_OUTPUT = SILVER_OUTPUT + ("year", "month", "day", "hour")
+
+
+# --- inputs -------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return landing.read_landing_lines(spark, os.path.join(tables_dir, "landing_lines.parquet"))
 
 
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return landing.read_landing_files(spark, os.path.join(tables_dir, "landing_files.parquet"))
+
+
+def _task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    runs_df = spark.read.parquet(os.path.join(tables_dir, "task_runs.parquet"))
+    return runs_df.withColumns({c: F.col(c).cast("timestamp") for c in ("run_hour", "started_at", "ended_at")})
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.typed_records(_lines(spark, tables_dir))
+
+
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.silver_transform(landing.typed_records(_lines(spark, tables_dir)))
+    return silver.clean(_lines(spark, tables_dir))
 
 
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.filter_reportable(_cleaned(spark, tables_dir))
 
 
+def _default_as_of(lines: DataFrame) -> Column:
+    """One hour after the latest file-name hour (a scalar subquery)."""
+    latest = lines.select("file_name").distinct().agg(F.max(file_hour(F.col("file_name")))).scalar()
+    return latest + F.expr("INTERVAL 1 HOUR")
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh work folder and read it back."""
+    path = storage.write_table(df, f"{new_work_dir(spark, name)}/{name}", partition_by)
+    return spark.read.parquet(path)
+
+
+# --- landing ------------------------------------------------------------------------
+
 def typed_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of the latest copy of every landing file, fields bound by position."""
-    records = landing.typed_records(_lines(spark, tables_dir))
-    return records.select("file_name", "line_no", *RAW_COLUMNS)
+    return _records(spark, tables_dir).select("file_name", "line_no", *RAW_COLUMNS)
+
+
+def bronze_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the latest copy of every file in Bronze, partitioned by feed and file hour."""
+    root = bronze.bronze_land(_lines(spark, tables_dir), f"{new_work_dir(spark, 'bronze_land')}/bronze")
+    return bronze.read_bronze(spark, root)
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed and hour of the span: OK, MISSING or EMPTY."""
+    return audits.landing_file_audit(_files(spark, tables_dir))
+
+
+def landing_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout of each file's latest copy: header, data lines, bad field counts, empty lines."""
+    return quality.landing_schema_check(landing.latest_copies(_lines(spark, tables_dir)))
+
+
+def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict intake: invalid data lines with a reason and their source, written to a quarantine."""
+    lines = landing.data_lines(landing.latest_copies(_lines(spark, tables_dir)))
+    return _stored(spark, cleaning.quarantine_reasons(lines), "quarantine")
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered more than once and how the latest copy differs from the one before."""
+    return audits.redelivered_files(_files(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered in more than one landing file."""
+    return audits.cross_file_duplicates(_records(spark, tables_dir))
+
+
+def conflicting_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions sent more than once with different amounts."""
+    return audits.conflicting_resends(_records(spark, tables_dir))
+
+
+# --- Silver -------------------------------------------------------------------------
+
+def silver_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every landing file into stored Silver and dead-letter partitions."""
+    root = f"{new_work_dir(spark, 'silver_backfill')}/cleaned"
+    return silver.silver_backfill(spark, _lines(spark, tables_dir), root).select(*BACKFILL_OUTPUT)
+
 
+def silver_transform_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-file cleaning job applied to every file: its stored Silver and dead-letter rows.
+
+    Stage counts of every file are stored beside the partitions.
+    """
+    lines = _lines(spark, tables_dir)
+    work = new_work_dir(spark, "silver_transform_file")
+    storage.write_cleaned(silver.clean(lines), f"{work}/cleaned")
+    storage.write_table(silver.file_stage_counts(lines), f"{work}/stage_counts")
+    return storage.read_cleaned(spark, f"{work}/cleaned").select(*SILVER_OUTPUT)
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: records read, dropped, removed as duplicates and kept."""
+    lines = _lines(spark, tables_dir)
+    records = landing.typed_records(lines)
+    return cleaning.stage_row_counts(records, cleaning.silver_transform(records), landing.latest_copy_stamps(lines))
+
+
+def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated records per lateness status over all files."""
+    return cleaning.status_counts(_cleaned(spark, tables_dir))
+
+
+def silver_partition_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After cleaning, whether each listed file's stored Silver partition holds a row."""
+    root = f"{new_work_dir(spark, 'silver_partition_gate')}/cleaned"
+    storage.write_cleaned(_cleaned(spark, tables_dir), root)
+    stored = storage.read_route(spark, root, settings.ROUTE_SILVER)
+    return quality.partition_gate(stored, _files(spark, tables_dir))
+
+
+def silver_time_range_query(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = dt.datetime(2024, 2, 20, 6),
+    end: dt.datetime = dt.datetime(2024, 2, 20, 18),
+) -> DataFrame:
+    """Stored Silver rows of the file hours in [start, end), reading only those partitions."""
+    root = f"{new_work_dir(spark, 'silver_time_range_query')}/cleaned"
+    storage.write_cleaned(_cleaned(spark, tables_dir), root)
+    return storage.read_silver_range(spark, root, start, end).select(*SILVER_COLUMNS)
+
+
+def bronze_replay_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild Silver and dead letters from stored Bronze lines."""
+    work = new_work_dir(spark, "bronze_replay_silver")
+    bronze.bronze_land(_lines(spark, tables_dir), f"{work}/bronze")
+    records = bronze.replay_records(bronze.read_bronze(spark, f"{work}/bronze"))
+    storage.write_cleaned(cleaning.silver_transform(records), f"{work}/cleaned")
+    return storage.read_cleaned(spark, f"{work}/cleaned").select(*SILVER_OUTPUT)
+
+
+def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per transaction id across all files, stored as a table."""
+    current = incremental.upsert_transactions(_records(spark, tables_dir))
+    out = incremental.finish_current(current).select(*SILVER_OUTPUT)
+    return _stored(spark, out, "transactions_current")
+
+
+def pii_leak_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored Silver or dead-letter values that are not masked."""
+    lines = _lines(spark, tables_dir)
+    root = f"{new_work_dir(spark, 'pii_leak_scan')}/cleaned"
+    storage.write_cleaned(silver.clean(lines), root)
+    return quality.pii_leak_scan(storage.read_cleaned(spark, root), landing.typed_records(lines))
+
+
+def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: age of the newest Silver received_time against the warn and error limits."""
+    lines = _lines(spark, tables_dir)
+    feeds = landing.latest_copy_stamps(lines).select(feed_of(F.col("file_name")).alias("feed"))
+    return quality.source_freshness(marts.filter_reportable(silver.clean(lines)), feeds, _default_as_of(lines))
+
+
+def late_arrival_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and event date: on-time, late and dead-lettered records."""
+    return audits.late_arrival_rate_by_feed(_cleaned(spark, tables_dir))
+
+
+def dead_letter_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters per feed and file hour."""
+    return audits.dead_letter_hourly_summary(_cleaned(spark, tables_dir))
+
+
+def latency_percentiles_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency percentiles and exact threshold shares per file hour."""
+    return audits.latency_percentiles_hourly(_cleaned(spark, tables_dir))
+
+
+# --- Gold ---------------------------------------------------------------------------
 
 def fact_transactions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly finance fact over all Silver rows."""
-    return marts.fact_hourly(_silver(spark, tables_dir))
+    """Hourly finance fact over all Silver rows, stored as a table."""
+    return _stored(spark, marts.fact_hourly(_silver(spark, tables_dir)), "fct_transactions_hourly")
+
+
+def fact_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily risk fact per customer, stored as a table."""
+    return _stored(spark, marts.fact_customer_daily(_silver(spark, tables_dir)), "fct_transactions_daily")
+
+
+def fact_region_kpi_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Executive KPI per event day and region, rebuilt in full."""
+    return _stored(spark, marts.fact_region_kpi_daily(_silver(spark, tables_dir)), "fct_executive_kpi_daily")
+
+
+def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customer, masked name and region combinations in Silver."""
+    return marts.distinct_customers(_silver(spark, tables_dir))
+
+
+def stage_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct branch and region pairs in Silver."""
+    return marts.distinct_branches(_silver(spark, tables_dir))
+
+
+def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension rebuilt from Silver, stamped with the build time."""
+    return _stored(spark, marts.dim_customers(_silver(spark, tables_dir)), "dim_customers")
+
+
+def dim_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Branch dimension rebuilt from Silver, stamped with the build time."""
+    return _stored(spark, marts.dim_branches(_silver(spark, tables_dir)), "dim_branches")
+
+
+def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all six Gold tables from the whole of Silver; one row count per table."""
+    root = f"{new_work_dir(spark, 'gold_build')}/gold"
+    gold.write_gold(gold.gold_tables(spark, _silver(spark, tables_dir)), root)
+    return quality.gold_row_counts(spark, gold.read_gold(spark, root))
+
+
+def gold_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 23 data assertions on staging and Gold tables, one row each."""
+    silver_rows = _silver(spark, tables_dir)
+    return quality.run_checks(gold.test_tables(silver_rows, gold.gold_tables(spark, silver_rows)))
+
+
+def publish_if_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a new Gold version and publish it only if every assertion passes."""
+    root = f"{new_work_dir(spark, 'publish_if_valid')}/gold"
+    return gold.publish_if_valid(spark, _silver(spark, tables_dir), root)
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign keys of the Gold facts against the customer and calendar dimensions."""
+    tables = gold.gold_tables(spark, _silver(spark, tables_dir))
+    daily, dates = tables["fct_transactions_daily"], tables["dim_date"]
+    return quality.relationship_report(
+        [
+            ("fct_transactions_daily.customer_id", "dim_customers.customer_id",
+             quality.check_relationships(daily, "customer_id", tables["dim_customers"], "customer_id")),
+            ("fct_transactions_daily.transaction_date", "dim_date.date_day",
+             quality.check_relationships(daily, F.to_date("transaction_date"), dates, "date_day")),
+            ("fct_executive_kpi_daily.kpi_date", "dim_date.date_day",
+             quality.check_relationships(tables["fct_executive_kpi_daily"], F.to_date("kpi_date"), dates, "date_day")),
+            ("fct_transactions_hourly.transaction_hour", "dim_date.date_day",
+             quality.check_relationships(tables["fct_transactions_hourly"], F.to_date("transaction_hour"), dates, "date_day")),
+        ]
+    )
+
+
+def dimension_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and branches with more than one dimension row."""
+    silver_rows = _silver(spark, tables_dir)
+    return quality.dimension_key_conflicts(marts.dim_customers(silver_rows), marts.dim_branches(silver_rows))
+
+
+def customer_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per customer with the latest masked name and region."""
+    return marts.customer_latest_profile(_silver(spark, tables_dir))
+
+
+def enrich_daily_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily customer fact plus the current masked name and region from the stored profile."""
+    silver_rows = _silver(spark, tables_dir)
+    profile = _stored(spark, marts.customer_latest_profile(silver_rows), "customer_profile")
+    return marts.enrich_daily_with_customers(marts.fact_customer_daily(silver_rows), profile)
+
+
+def weekday_weekend_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekday against weekend KPIs per region, through the calendar."""
+    return marts.weekday_weekend_kpi(marts.fact_region_kpi_daily(_silver(spark, tables_dir)), marts.dim_date(spark))
+
+
+def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers per event day and region."""
+    return audits.distinct_customers_daily(_silver(spark, tables_dir))
+
+
+def suspicious_account_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-of-day suspicious account summary: rule flags and a score per account and day."""
+    return scoring.suspicious_accounts(_cleaned(spark, tables_dir))
+
+
+# --- incremental --------------------------------------------------------------------
+
+def hourly_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly fact as the high-water-mark load leaves it after every hourly run, stored."""
+    return _stored(spark, incremental.hourly_high_water_mark_replay(_silver(spark, tables_dir)), "fct_transactions_hourly")
+
+
+def daily_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily customer fact as the high-water-mark load leaves it, stored."""
+    return _stored(spark, incremental.daily_high_water_mark_replay(_silver(spark, tables_dir)), "fct_transactions_daily")
+
+
+def late_data_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, what the high-water-mark hourly load lost against a full rebuild."""
+    silver_rows = _silver(spark, tables_dir)
+    return audits.late_data_loss_audit(marts.fact_hourly(silver_rows), incremental.hourly_high_water_mark_replay(silver_rows))
+
+
+def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date: Silver against the incremental hourly and daily facts and the KPI fact."""
+    silver_rows = _silver(spark, tables_dir)
+    return audits.fact_reconciliation(
+        silver_rows,
+        incremental.hourly_high_water_mark_replay(silver_rows),
+        incremental.daily_high_water_mark_replay(silver_rows),
+        marts.fact_region_kpi_daily(silver_rows),
+    )
+
+
+def fact_upsert_by_key(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 2, 21)) -> DataFrame:
+    """Merge the daily fact of files from ``cutoff`` on into the stored fact of earlier files, by date."""
+    silver_rows = _silver(spark, tables_dir).withColumn("_file_hour", file_hour(F.col("file_name")))
+    cut = F.lit(cutoff).cast("timestamp")
+    work = new_work_dir(spark, "fact_upsert_by_key")
+    target = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") < cut)), f"{work}/v=1")
+    batch = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") >= cut)), f"{work}/batch")
+    merged = incremental.upsert_by_key(spark.read.parquet(target), spark.read.parquet(batch), ["transaction_date"])
+    return spark.read.parquet(storage.write_table(merged, f"{work}/v=2")).select(*DAILY_FACT_COLUMNS)
+
+
+def lookback_refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the last 48 hours of a stored hourly fact so that late rows reach it."""
+    lines = _lines(spark, tables_dir)
+    as_of = _default_as_of(lines)
+    silver_rows = marts.filter_reportable(silver.clean(lines)).withColumn("_file_hour", file_hour(F.col("file_name")))
+    path = f"{new_work_dir(spark, 'lookback_refresh_hourly')}/fct_transactions_hourly"
+    before = marts.fact_hourly(silver_rows.where(F.col("_file_hour") < as_of - F.expr("INTERVAL 24 HOURS")))
+    storage.write_table(incremental.with_fact_date(before, "transaction_hour"), path, ["fact_date"])
+    incremental.lookback_refresh_hourly(spark, path, silver_rows.where(F.col("_file_hour") < as_of), as_of)
+    return spark.read.parquet(path).select(*HOURLY_FACT_COLUMNS)
+
+
+def lookback_refresh_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh recent days of a stored daily customer fact, cut at midnight."""
+    lines = _lines(spark, tables_dir)
+    as_of = _default_as_of(lines)
+    silver_rows = marts.filter_reportable(silver.clean(lines)).withColumn("_file_hour", file_hour(F.col("file_name")))
+    path = f"{new_work_dir(spark, 'lookback_refresh_daily')}/fct_transactions_daily"
+    before = marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") < as_of - F.expr("INTERVAL 24 HOURS")))
+    storage.write_table(incremental.with_fact_date(before, "transaction_date"), path, ["fact_date"])
+    incremental.lookback_refresh_daily(path, silver_rows.where(F.col("_file_hour") < as_of), as_of)
+    return spark.read.parquet(path).select(*DAILY_FACT_COLUMNS)
+
+
+# --- scheduler log ------------------------------------------------------------------
+
+def run_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run: attempts, retries, duration and outcome."""
+    return runs.run_attempt_summary(_task_runs(spark, tables_dir))
+
+
+def restart_pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose runs never finished successfully, with how the latest run ended."""
+    return runs.restart_pending_runs(_task_runs(spark, tables_dir))
+
+
+def missed_run_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed hours the scheduler never ran, with their file status."""
+    return runs.missed_run_hours(audits.landing_file_audit(_files(spark, tables_dir)), _task_runs(spark, tables_dir))
+
+
+def run_sla_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose Gold data was not ready within the SLA."""
+    return runs.run_sla_breaches(_task_runs(spark, tables_dir))
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rerun unfinished files after a stop; the stored Silver and dead letters end up complete.
+
+    The stored state after the stop holds the files whose clean_silver task succeeded.
+    Reruns cover the files without a successful run and the never-run hours whose file
+    has lines; a rerun replaces its file's partitions.
+    """
+    lines, task_runs = _lines(spark, tables_dir), _task_runs(spark, tables_dir)
+    work = new_work_dir(spark, "resume_after_stop")
+    root = f"{work}/cleaned"
+    cleaned_ok = task_runs.where((F.col("task") == "clean_silver") & (F.col("state") == "success")).select("file_name").distinct()
+    storage.write_cleaned(silver.clean(lines.join(cleaned_ok, "file_name", "left_semi")), root)
+    pending = runs.restart_pending_runs(task_runs).select("file_name")
+    missed = runs.missed_run_hours(audits.landing_file_audit(_files(spark, tables_dir)), task_runs).select(
+        F.col("expected_file").alias("file_name")
+    )
+    with_lines = landing.latest_copy_stamps(lines).select("file_name")
+    todo = pending.unionByName(missed).join(with_lines, "file_name", "left_semi").distinct()
+    log = silver.rerun_files(spark, lines, todo, root)
+    storage.write_table(log, f"{work}/reruns")
+    stored = storage.read_cleaned(spark, root).join(with_lines, "file_name", "left_semi")
+    return stored.select(*SILVER_OUTPUT)
+
+
+def hourly_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled hourly run applied to every listed landing file; one report row per file."""
+    root = new_work_dir(spark, "hourly_batch_run")
+    return hourly.hourly_batch_run(spark, _lines(spark, tables_dir), _files(spark, tables_dir), root)
+
+
+# --- streaming ----------------------------------------------------------------------
+
+def _stream_source(tables_dir: str) -> tuple[str, str | None]:
+    path = os.path.join(tables_dir, "landing_lines.parquet")
+    if os.path.isdir(path):
+        return path, None
+    return tables_dir, "landing_lines.parquet"
+
+
+def incremental_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landing copies into Silver and dead letters; the stored result after the stream."""
+    configure(spark)
+    from ledgerlake.streaming import ingest
+
+    work = new_work_dir(spark, "incremental_ingest_stream")
+    source, glob = _stream_source(tables_dir)
+    ingest.incremental_ingest_stream(spark, source, f"{work}/cleaned", f"{work}/_checkpoint", glob)
+    return storage.read_cleaned(spark, f"{work}/cleaned").select(*SILVER_OUTPUT)
+
+
+def streaming_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landing copies and keep the hourly fact current; the stored fact after the stream."""
+    configure(spark)
+    from ledgerlake.streaming import ingest
+
+    work = new_work_dir(spark, "streaming_hourly_fact")
+    source, glob = _stream_source(tables_dir)
+    fact = f"{work}/fct_transactions_hourly"
+    ingest.streaming_hourly_fact(spark, source, f"{work}/cleaned", fact, f"{work}/_checkpoint", glob)
+    return spark.read.parquet(fact).select(*HOURLY_FACT_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.casts import strict_amount, strict_int, strict_timestamp
-from ledgerlake.functions.csv import csv_fields, field_at
+from ledgerlake.functions.csv import csv_fields, unquote
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.schemas import INT_COLUMNS, RAW_COLUMNS, TIME_COLUMNS
 
@@ -114,14 +114,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Parse each line into the ten typed columns, binding fields by position.
 
     Missing fields are null, extra fields are ignored, and a field that does not have
-    its column's exact form becomes null. Text keeps case, blanks and Unicode.
+    its column's exact form becomes null. Text keeps case, blanks and Unicode. The line
+    is split once into an array of unquoted fields; the typed columns only index it.
     """
-    fields = csv_fields(F.col("line"))
     keep = [c for c in lines.columns if c != "line"]
-    parsed = lines.select(*keep, fields.alias("_fields"))
+    split = lines.select(*keep, F.transform(csv_fields(F.col("line")), unquote).alias("_fields"))
     typed = {}
-    for position, name in enumerate(RAW_COLUMNS, start=1):
-        text = field_at(F.col("_fields"), position)
+    for position, name in enumerate(RAW_COLUMNS):
+        text = F.get(F.col("_fields"), position)
         if name in INT_COLUMNS:
             typed[name] = strict_int(text)
         elif name in TIME_COLUMNS:
@@ -130,7 +130,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
             typed[name] = strict_amount(text)
         else:
             typed[name] = text
-    return parsed.select(*keep, *[typed[name].alias(name) for name in RAW_COLUMNS])
+    return split.select(*keep, *[typed[name].alias(name) for name in RAW_COLUMNS])
 
 
 def typed_records(lines: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
