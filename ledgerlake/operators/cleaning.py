@@ -248,3 +248,37 @@ def quarantine_reasons(lines: DataFrame) -> DataFrame:
         .when(text("received_time").isNull(), "missing_received_time")
     )
     return parsed.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB): per-file stage counts of the latest copy of each file.
+STAGE_ROW_COUNTS_SQL = f"""
+WITH typed AS ({TYPED_RECORDS_SQL}),
+cleaned AS ({CLEANED_ROWS_SQL}),
+files AS (SELECT DISTINCT file_name FROM landing_lines),
+reads AS (
+  SELECT file_name, count(*) AS rows_read,
+         count(*) FILTER (WHERE transaction_id IS NULL OR amount IS NULL OR isnan(amount)
+                          OR event_time IS NULL OR received_time IS NULL) AS rows_dropped
+  FROM typed GROUP BY file_name
+), kept AS (SELECT file_name, count(*) AS rows_kept FROM cleaned GROUP BY file_name)
+SELECT f.file_name, coalesce(rows_read, 0) AS rows_read, coalesce(rows_dropped, 0) AS rows_dropped,
+       coalesce(rows_read, 0) - coalesce(rows_dropped, 0) - coalesce(rows_kept, 0) AS rows_duplicate,
+       coalesce(rows_kept, 0) AS rows_kept
+FROM files f LEFT JOIN reads r USING (file_name) LEFT JOIN kept k USING (file_name)
+"""
+
+# Reference SQL (DuckDB): records per lateness status, all three listed.
+STATUS_COUNTS_SQL = f"""
+WITH cleaned AS ({CLEANED_ROWS_SQL})
+SELECT s.record_status, count(c.record_status) AS records
+FROM (VALUES ('NORMAL'), ('LATE'), ('DEAD_LETTER')) s(record_status)
+LEFT JOIN cleaned c USING (record_status)
+GROUP BY s.record_status
+"""
+
+# Reference SQL (DuckDB): the stored Silver and dead-letter rows without partition columns.
+CLEANED_OUTPUT_SQL = f"""
+SELECT file_name, transaction_id, customer_id, customer_name, account_number, branch_id, region, amount,
+       transaction_type, event_time, received_time, latency_seconds, record_status, route
+FROM ({CLEANED_ROWS_SQL})
+"""

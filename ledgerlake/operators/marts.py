@@ -245,3 +245,38 @@ SELECT date_trunc('day', event_time) AS kpi_date, region, count(*) AS total_tran
        sum(CASE WHEN transaction_type = 'CREDIT' THEN amount ELSE 0 END) AS total_credits
 FROM silver GROUP BY 1, 2
 """
+
+STAGE_CUSTOMERS_SQL = _SILVER_CTE + "SELECT DISTINCT customer_id, customer_name, region FROM silver"
+
+STAGE_BRANCHES_SQL = _SILVER_CTE + "SELECT DISTINCT branch_id, region FROM silver"
+
+CUSTOMER_PROFILE_SQL = _SILVER_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY received_time DESC, file_name DESC, transaction_id DESC) AS rn
+  FROM silver WHERE customer_id IS NOT NULL
+)
+SELECT r.customer_id, r.customer_name, r.region, a.first_event, a.last_event, a.transactions
+FROM ranked r JOIN (
+  SELECT customer_id, min(event_time) AS first_event, max(event_time) AS last_event, count(*) AS transactions
+  FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id
+) a USING (customer_id)
+WHERE r.rn = 1
+"""
+
+ENRICH_DAILY_SQL = f"""
+WITH daily AS ({CUSTOMER_DAILY_FACT_SQL}), profile AS ({CUSTOMER_PROFILE_SQL})
+SELECT d.*, p.customer_name, p.region FROM daily d LEFT JOIN profile p ON d.customer_id = p.customer_id
+"""
+
+WEEKDAY_WEEKEND_SQL = f"""
+WITH kpi AS ({REGION_KPI_FACT_SQL}),
+cal AS (
+  SELECT CAST(DATE '2024-01-01' + INTERVAL (i) DAY AS DATE) AS date_day FROM range(730) t(i)
+)
+SELECT region, dayofweek(date_day) IN (0, 6) AS is_weekend, count(DISTINCT date_day) AS days,
+       sum(total_transactions) AS total_transactions, sum(total_revenue) AS total_revenue,
+       sum(total_revenue) / count(DISTINCT date_day) AS avg_daily_revenue
+FROM kpi JOIN cal ON CAST(kpi.kpi_date AS DATE) = cal.date_day
+GROUP BY 1, 2
+"""
