@@ -12,7 +12,6 @@ INT_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 SPECIAL_AMOUNTS = ("NaN", "Infinity")
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def strict_int(text: Column) -> Column:
@@ -31,7 +30,8 @@ def strict_amount(text: Column) -> Column:
 
 
 def strict_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` with 0-6 fraction digits, read in the session time zone."""
-    return F.when(
-        text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
-    ).cast("timestamp")
+    """``yyyy-MM-dd HH:mm:ss`` with 0-6 fraction digits, read in the session time zone.
+
+    The pattern fixes the layout; the cast then rejects impossible dates and times.
+    """
+    return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp"))

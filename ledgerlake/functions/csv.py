@@ -17,8 +17,14 @@ FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
-    """The raw (still quoted) fields of a CSV line, as an array of strings."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """The raw (still quoted) fields of a CSV line, as an array of strings.
+
+    A line without any quote is split on commas directly; only lines holding a quote
+    go through the quote-aware pattern.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    )
 
 
 def unquote(field: Column) -> Column:
