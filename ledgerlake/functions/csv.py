@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a quoted run (possibly unclosed, possibly followed by stray text)
-# or a plain run of non-commas. The unrolled quoted-run pattern keeps long fields from
-# recursing in the regex engine.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)'
+# One field per match, over the line with a comma put in front: the separator, then a
+# quoted run (possibly unclosed, possibly followed by stray text) or a plain run of
+# non-commas. Every match consumes its comma, so an empty first field is never skipped.
+# The unrolled quoted-run pattern keeps long fields from recursing in the regex engine.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
@@ -23,7 +24,7 @@ def csv_fields(line: Column) -> Column:
     go through the quote-aware pattern.
     """
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     )
 
 

@@ -29,7 +29,7 @@ WITH latest AS (
 ), split AS (
   SELECT file_name, delivered_at, line_no,
          list_transform(
-           regexp_extract_all(line, '(?:^|,)("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)', 1),
+           regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)', 1),
            lambda x: nullif(CASE WHEN starts_with(x, '"')
                             THEN replace(regexp_replace(x, '^"|"$', '', 'g'), '""', '"')
                             ELSE x END, '')) AS f
