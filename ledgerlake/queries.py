@@ -55,6 +55,17 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.filter_reportable(_cleaned(spark, tables_dir))
 
 
+def _stored_silver(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
+    """Clean every file once into a fresh work folder; return it and its stored Silver rows.
+
+    Jobs with several outputs read this stored Silver instead of parsing the landing
+    lines again for each output.
+    """
+    work = new_work_dir(spark, name)
+    storage.write_cleaned(_cleaned(spark, tables_dir), f"{work}/cleaned")
+    return work, storage.read_route(spark, f"{work}/cleaned", settings.ROUTE_SILVER)
+
+
 def _default_as_of(lines: DataFrame) -> Column:
     """One hour after the latest file-name hour (a scalar subquery)."""
     latest = lines.select("file_name").distinct().agg(F.max(file_hour(F.col("file_name")))).scalar()
@@ -248,26 +259,27 @@ def dim_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all six Gold tables from the whole of Silver; one row count per table."""
-    root = f"{new_work_dir(spark, 'gold_build')}/gold"
-    gold.write_gold(gold.gold_tables(spark, _silver(spark, tables_dir)), root)
-    return quality.gold_row_counts(spark, gold.read_gold(spark, root))
+    work, silver_rows = _stored_silver(spark, tables_dir, "gold_build")
+    gold.write_gold(gold.gold_tables(spark, silver_rows), f"{work}/gold")
+    return quality.gold_row_counts(spark, gold.read_gold(spark, f"{work}/gold"))
 
 
 def gold_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 23 data assertions on staging and Gold tables, one row each."""
-    silver_rows = _silver(spark, tables_dir)
+    _, silver_rows = _stored_silver(spark, tables_dir, "gold_tests")
     return quality.run_checks(gold.test_tables(silver_rows, gold.gold_tables(spark, silver_rows)))
 
 
 def publish_if_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a new Gold version and publish it only if every assertion passes."""
-    root = f"{new_work_dir(spark, 'publish_if_valid')}/gold"
-    return gold.publish_if_valid(spark, _silver(spark, tables_dir), root)
+    work, silver_rows = _stored_silver(spark, tables_dir, "publish_if_valid")
+    return gold.publish_if_valid(spark, silver_rows, f"{work}/gold")
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign keys of the Gold facts against the customer and calendar dimensions."""
-    tables = gold.gold_tables(spark, _silver(spark, tables_dir))
+    _, silver_rows = _stored_silver(spark, tables_dir, "check_relationships")
+    tables = gold.gold_tables(spark, silver_rows)
     daily, dates = tables["fct_transactions_daily"], tables["dim_date"]
     return quality.relationship_report(
         [
@@ -296,8 +308,9 @@ def customer_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_daily_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily customer fact plus the current masked name and region from the stored profile."""
-    silver_rows = _silver(spark, tables_dir)
-    profile = _stored(spark, marts.customer_latest_profile(silver_rows), "customer_profile")
+    work, silver_rows = _stored_silver(spark, tables_dir, "enrich_daily_with_customers")
+    profile_path = storage.write_table(marts.customer_latest_profile(silver_rows), f"{work}/customer_profile")
+    profile = spark.read.parquet(profile_path)
     return marts.enrich_daily_with_customers(marts.fact_customer_daily(silver_rows), profile)
 
 
@@ -330,13 +343,13 @@ def daily_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_data_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, what the high-water-mark hourly load lost against a full rebuild."""
-    silver_rows = _silver(spark, tables_dir)
+    _, silver_rows = _stored_silver(spark, tables_dir, "late_data_loss_audit")
     return audits.late_data_loss_audit(marts.fact_hourly(silver_rows), incremental.hourly_high_water_mark_replay(silver_rows))
 
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date: Silver against the incremental hourly and daily facts and the KPI fact."""
-    silver_rows = _silver(spark, tables_dir)
+    _, silver_rows = _stored_silver(spark, tables_dir, "fact_reconciliation")
     return audits.fact_reconciliation(
         silver_rows,
         incremental.hourly_high_water_mark_replay(silver_rows),
@@ -347,9 +360,9 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_upsert_by_key(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 2, 21)) -> DataFrame:
     """Merge the daily fact of files from ``cutoff`` on into the stored fact of earlier files, by date."""
-    silver_rows = _silver(spark, tables_dir).withColumn("_file_hour", file_hour(F.col("file_name")))
+    work, stored = _stored_silver(spark, tables_dir, "fact_upsert_by_key")
+    silver_rows = stored.withColumn("_file_hour", storage.stored_file_hour())
     cut = F.lit(cutoff).cast("timestamp")
-    work = new_work_dir(spark, "fact_upsert_by_key")
     target = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") < cut)), f"{work}/v=1")
     batch = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") >= cut)), f"{work}/batch")
     merged = incremental.upsert_by_key(spark.read.parquet(target), spark.read.parquet(batch), ["transaction_date"])
@@ -360,8 +373,9 @@ def lookback_refresh_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the last 48 hours of a stored hourly fact so that late rows reach it."""
     lines = _lines(spark, tables_dir)
     as_of = _default_as_of(lines)
-    silver_rows = marts.filter_reportable(silver.clean(lines)).withColumn("_file_hour", file_hour(F.col("file_name")))
-    path = f"{new_work_dir(spark, 'lookback_refresh_hourly')}/fct_transactions_hourly"
+    work, stored = _stored_silver(spark, tables_dir, "lookback_refresh_hourly")
+    silver_rows = stored.withColumn("_file_hour", storage.stored_file_hour())
+    path = f"{work}/fct_transactions_hourly"
     before = marts.fact_hourly(silver_rows.where(F.col("_file_hour") < as_of - F.expr("INTERVAL 24 HOURS")))
     storage.write_table(incremental.with_fact_date(before, "transaction_hour"), path, ["fact_date"])
     incremental.lookback_refresh_hourly(spark, path, silver_rows.where(F.col("_file_hour") < as_of), as_of)
@@ -372,8 +386,9 @@ def lookback_refresh_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh recent days of a stored daily customer fact, cut at midnight."""
     lines = _lines(spark, tables_dir)
     as_of = _default_as_of(lines)
-    silver_rows = marts.filter_reportable(silver.clean(lines)).withColumn("_file_hour", file_hour(F.col("file_name")))
-    path = f"{new_work_dir(spark, 'lookback_refresh_daily')}/fct_transactions_daily"
+    work, stored = _stored_silver(spark, tables_dir, "lookback_refresh_daily")
+    silver_rows = stored.withColumn("_file_hour", storage.stored_file_hour())
+    path = f"{work}/fct_transactions_daily"
     before = marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") < as_of - F.expr("INTERVAL 24 HOURS")))
     storage.write_table(incremental.with_fact_date(before, "transaction_date"), path, ["fact_date"])
     incremental.lookback_refresh_daily(path, silver_rows.where(F.col("_file_hour") < as_of), as_of)
