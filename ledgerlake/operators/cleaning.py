@@ -282,3 +282,34 @@ SELECT file_name, transaction_id, customer_id, customer_name, account_number, br
        transaction_type, event_time, received_time, latency_seconds, record_status, route
 FROM ({CLEANED_ROWS_SQL})
 """
+
+# Reference SQL (DuckDB, over landing_lines): quarantined lines with the first reason.
+QUARANTINE_SQL = r"""
+WITH latest AS (
+  SELECT l.file_name, l.line_no, l.line FROM landing_lines l
+  JOIN (SELECT file_name, max(delivered_at) AS d FROM landing_lines GROUP BY 1) m
+    ON l.file_name = m.file_name AND l.delivered_at = m.d
+  WHERE l.line_no <> 1 AND l.line <> ''
+), split AS (
+  SELECT file_name, line_no,
+         regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)', 1) AS raw
+  FROM latest
+), fields AS (
+  SELECT file_name, line_no, len(raw) AS n,
+         list_transform(raw, lambda x: nullif(CASE WHEN starts_with(x, '"')
+              THEN replace(regexp_replace(x, '^"|"$', '', 'g'), '""', '"') ELSE x END, '')) AS f
+  FROM split
+), reasons AS (
+  SELECT file_name, line_no,
+    CASE WHEN n <> 10 THEN 'field_count'
+         WHEN f[1] IS NOT NULL AND NOT coalesce(regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL, false) THEN 'bad_transaction_id'
+         WHEN f[2] IS NOT NULL AND NOT coalesce(regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL, false) THEN 'bad_customer_id'
+         WHEN f[5] IS NOT NULL AND NOT coalesce(regexp_full_match(f[5], '-?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL, false) THEN 'bad_branch_id'
+         WHEN f[7] IS NOT NULL AND NOT coalesce(regexp_full_match(f[7], '-?[0-9]+(\.[0-9]+)?') AND isfinite(TRY_CAST(f[7] AS DOUBLE)), false) THEN 'bad_amount'
+         WHEN f[9] IS NOT NULL AND NOT coalesce(regexp_full_match(f[9], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?') AND TRY_CAST(f[9] AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_event_time'
+         WHEN f[10] IS NOT NULL AND NOT coalesce(regexp_full_match(f[10], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?') AND TRY_CAST(f[10] AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_received_time'
+         WHEN f[10] IS NULL THEN 'missing_received_time' END AS reason
+  FROM fields
+)
+SELECT * FROM reasons WHERE reason IS NOT NULL
+"""

@@ -141,3 +141,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
 
 def file_hour_of(name_col: str = "file_name") -> Column:
     return file_hour(F.col(name_col))
+
+
+def _range_sql():
+    from ledgerlake.operators.cleaning import CLEANED_ROWS_SQL
+
+    return f"""
+SELECT file_name, transaction_id, customer_id, customer_name, account_number, branch_id, region, amount,
+       transaction_type, event_time, received_time, latency_seconds, record_status
+FROM ({CLEANED_ROWS_SQL})
+WHERE route = 'silver'
+  AND make_timestamp(year, month, day, hour, 0, 0) >= TIMESTAMP '2024-02-20 06:00:00'
+  AND make_timestamp(year, month, day, hour, 0, 0) < TIMESTAMP '2024-02-20 18:00:00'
+"""
+
+
+# Reference SQL (DuckDB, over landing_lines): Silver rows of file hours 2024-02-20 06:00 to 18:00.
+SILVER_RANGE_SQL = _range_sql()
