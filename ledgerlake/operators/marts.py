@@ -134,14 +134,19 @@ def dim_branches(silver: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     return stamp_updated_at(distinct_branches(silver), as_of)
 
 
+def date_spine(spark: SparkSession, start: str = settings.CALENDAR_START, days: int = settings.CALENDAR_DAYS) -> DataFrame:
+    """One ``date_day`` per day for ``days`` days from ``start``."""
+    day = F.date_add(F.to_date(F.lit(start)), F.col("id").cast("int"))
+    return spark.range(days).select(day.alias("date_day"))
+
+
 def dim_date(spark: SparkSession, start: str = settings.CALENDAR_START, days: int = settings.CALENDAR_DAYS) -> DataFrame:
     """Calendar of ``days`` days from ``start``.
 
     day_of_week runs from 0 (Sunday) to 6, week_of_year is the ISO week, day_name the
     full English name and is_weekend true on Saturday and Sunday.
     """
-    day = F.date_add(F.to_date(F.lit(start)), F.col("id").cast("int"))
-    base = spark.range(days).select(day.alias("date_day"))
+    base = date_spine(spark, start, days)
     d = F.col("date_day")
     return base.select(
         "date_day",

@@ -79,6 +79,35 @@ def read_landing_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed records of landing CSV objects, with the same strict rules as the lines table.
+
+    Each object is one copy; headers are recognised by their text, so an object split
+    over several tasks is read correctly.
+    """
+    lines = read_landing_csv(spark, paths)
+    return parse_records(data_lines(lines, header_by_content=True))
+
+
+def landing_listing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Listing of landing objects below ``path`` (file_name, delivered_at, size_bytes).
+
+    Only file metadata is read. The binary file source skips zero-byte objects, so an
+    empty object shows up as a missing one here; a listing from the object store keeps it.
+    """
+    found = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    return found.select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp").alias("delivered_at"),
+        F.col("length").alias("size_bytes"),
+    )
+
+
 def latest_copy_stamps(lines: DataFrame) -> DataFrame:
     """One row per file_name with the ``delivered_at`` of its latest copy."""
     return lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))

@@ -105,6 +105,17 @@ def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def silver_scan(spark: SparkSession, root: str) -> DataFrame:
+    """All stored Silver hours as one table (partition discovery over ``root/route=silver``)."""
+    return read_route(spark, root, settings.ROUTE_SILVER)
+
+
+def materialize_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query for SQL without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def stored_file_hour() -> Column:
     """The file hour of a stored row, from its partition columns only (prunes partitions)."""
     return F.make_timestamp(

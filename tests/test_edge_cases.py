@@ -135,3 +135,26 @@ def test_quarantine_reasons(spark):
     reasons = {r["line_no"]: r["reason"] for r in cleaning.quarantine_reasons(rows).collect()}
     # Line 14 has an empty id: incomplete but not mistyped, so it is not quarantined.
     assert reasons == {11: "bad_amount", 12: "bad_amount", 13: "missing_received_time", 15: "bad_transaction_id"}
+
+
+def test_csv_files_read_like_landing_lines(spark, tmp_path):
+    folder = tmp_path / "landing" / "feed_0001"
+    folder.mkdir(parents=True)
+    (folder / "transactions_2024_01_15_10.csv").write_text("\n".join(LINES_10) + "\n")
+    from_files = landing.csv_scan(spark, str(folder))
+    from_lines = landing.typed_records(_hour10(spark))
+    cols = ["transaction_id", "customer_id", "customer_name", "amount", "event_time", "received_time"]
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(map(key, from_files.select(*cols).collect())) == sorted(map(key, from_lines.select(*cols).collect()))
+    listing = landing.landing_listing(spark, str(tmp_path / "landing")).collect()
+    assert len(listing) == 1 and listing[0]["size_bytes"] > 0
+
+
+def test_calendar(spark):
+    cal = marts.dim_date(spark)
+    assert cal.count() == 730
+    first, last = cal.agg(F.min("date_day"), F.max("date_day")).first()
+    assert (str(first), str(last)) == ("2024-01-01", "2025-12-30")
+    assert cal.where("is_weekend").count() == 208
+    row = cal.where(F.col("date_day") == F.lit("2024-12-30").cast("date")).first()
+    assert (row["week_of_year"], row["year"], row["day_of_week"], row["day_name"]) == (1, 2024, 1, "Monday")
