@@ -56,14 +56,14 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_silver(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
-    """Clean every file once into a fresh work folder; return it and its stored Silver rows.
+    """Clean every file once into a work table in a fresh folder; return the folder and the table.
 
-    Jobs with several outputs read this stored Silver instead of parsing the landing
-    lines again for each output.
+    Jobs that run several actions read this stored Silver instead of parsing the landing
+    lines again for each action. It keeps the partition values as ordinary columns.
     """
     work = new_work_dir(spark, name)
-    storage.write_cleaned(_cleaned(spark, tables_dir), f"{work}/cleaned")
-    return work, storage.read_route(spark, f"{work}/cleaned", settings.ROUTE_SILVER)
+    path = storage.write_table(_silver(spark, tables_dir), f"{work}/silver")
+    return work, spark.read.parquet(path)
 
 
 def _default_as_of(lines: DataFrame) -> Column:
@@ -266,7 +266,7 @@ def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 23 data assertions on staging and Gold tables, one row each."""
-    _, silver_rows = _stored_silver(spark, tables_dir, "gold_tests")
+    silver_rows = _silver(spark, tables_dir)
     return quality.run_checks(gold.test_tables(silver_rows, gold.gold_tables(spark, silver_rows)))
 
 
@@ -278,7 +278,7 @@ def publish_if_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign keys of the Gold facts against the customer and calendar dimensions."""
-    _, silver_rows = _stored_silver(spark, tables_dir, "check_relationships")
+    silver_rows = _silver(spark, tables_dir)
     tables = gold.gold_tables(spark, silver_rows)
     daily, dates = tables["fct_transactions_daily"], tables["dim_date"]
     return quality.relationship_report(
@@ -343,13 +343,13 @@ def daily_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_data_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event hour, what the high-water-mark hourly load lost against a full rebuild."""
-    _, silver_rows = _stored_silver(spark, tables_dir, "late_data_loss_audit")
+    silver_rows = _silver(spark, tables_dir)
     return audits.late_data_loss_audit(marts.fact_hourly(silver_rows), incremental.hourly_high_water_mark_replay(silver_rows))
 
 
 def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date: Silver against the incremental hourly and daily facts and the KPI fact."""
-    _, silver_rows = _stored_silver(spark, tables_dir, "fact_reconciliation")
+    silver_rows = _silver(spark, tables_dir)
     return audits.fact_reconciliation(
         silver_rows,
         incremental.hourly_high_water_mark_replay(silver_rows),
