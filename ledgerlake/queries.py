@@ -474,6 +474,6 @@ def streaming_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = new_work_dir(spark, "streaming_hourly_fact")
     source, glob = _stream_source(tables_dir)
-    fact = f"{work}/fct_transactions_hourly"
-    ingest.streaming_hourly_fact(spark, source, f"{work}/cleaned", fact, f"{work}/_checkpoint", glob)
-    return spark.read.parquet(fact).select(*HOURLY_FACT_COLUMNS)
+    state = f"{work}/fct_transactions_hourly_state"
+    ingest.streaming_hourly_fact(spark, source, f"{work}/cleaned", state, f"{work}/_checkpoint", glob)
+    return ingest.read_streaming_fact(spark, state).select(*HOURLY_FACT_COLUMNS)
