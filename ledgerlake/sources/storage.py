@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import settings
-from ledgerlake.functions.names import file_hour
 from ledgerlake.schemas import PARTITION_COLUMNS, RAW_SCHEMA
 
 STORED_SCHEMA = T.StructType(
@@ -150,10 +149,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> s
     return path
 
 
-def file_hour_of(name_col: str = "file_name") -> Column:
-    return file_hour(F.col(name_col))
-
-
 def _range_sql():
     from ledgerlake.operators.cleaning import CLEANED_ROWS_SQL
 
