@@ -477,3 +477,8 @@ def streaming_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = f"{work}/fct_transactions_hourly_state"
     ingest.streaming_hourly_fact(spark, source, f"{work}/cleaned", state, f"{work}/_checkpoint", glob)
     return ingest.read_streaming_fact(spark, state).select(*HOURLY_FACT_COLUMNS)
+
+
+def branch_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region history of every branch (type-2 dimension), explaining branch-dimension conflicts."""
+    return _stored(spark, marts.branch_region_history(_silver(spark, tables_dir)), "dim_branch_region_history")

@@ -158,3 +158,20 @@ def test_calendar(spark):
     assert cal.where("is_weekend").count() == 208
     row = cal.where(F.col("date_day") == F.lit("2024-12-30").cast("date")).first()
     assert (row["week_of_year"], row["year"], row["day_of_week"], row["day_name"]) == (1, 2024, 1, "Monday")
+
+
+def test_branch_region_history(spark):
+    # Made-up rows: branch 1 moves from EAST to WEST; a noisy spelling of EAST stays in EAST.
+    rows = [
+        (1, " east", dt.datetime(2024, 1, 1, 10)),
+        (1, "EAST", dt.datetime(2024, 1, 2, 10)),
+        (1, "WEST", dt.datetime(2024, 1, 5, 10)),
+        (1, "UNKNOWN", dt.datetime(2024, 1, 6, 10)),
+        (2, "NORTH", dt.datetime(2024, 1, 3, 10)),
+        (None, "NORTH", dt.datetime(2024, 1, 3, 10)),
+    ]
+    silver_rows = spark.createDataFrame(rows, "branch_id int, region string, event_time timestamp")
+    got = {(r["branch_id"], r["region"]): r for r in marts.branch_region_history(silver_rows).collect()}
+    assert set(got) == {(1, "EAST"), (1, "WEST"), (2, "NORTH")}
+    assert got[(1, "EAST")]["transactions"] == 2 and got[(1, "EAST")]["valid_to"] == dt.datetime(2024, 1, 5, 10)
+    assert got[(1, "WEST")]["is_current"] and not got[(1, "EAST")]["is_current"]
