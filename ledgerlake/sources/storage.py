@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ledgerlake import settings
 from ledgerlake.schemas import PARTITION_COLUMNS, RAW_SCHEMA
@@ -89,12 +90,15 @@ def dead_letter_sink(rows: DataFrame, root: str, feed: str, hour: dt.datetime) -
 
 
 def read_route(spark: SparkSession, root: str, route: str) -> DataFrame:
-    """All stored rows of one route, partition columns as ints."""
-    return (
-        spark.read.schema(STORED_SCHEMA)
-        .option("basePath", route_root(root, route))
-        .parquet(route_root(root, route))
-    )
+    """All stored rows of one route, partition columns as ints.
+
+    A route no run has written rows to yet (say, no dead letters at all) reads as empty.
+    """
+    path = route_root(root, route)
+    try:
+        return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], STORED_SCHEMA)
 
 
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:

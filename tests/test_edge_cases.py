@@ -175,3 +175,11 @@ def test_branch_region_history(spark):
     assert set(got) == {(1, "EAST"), (1, "WEST"), (2, "NORTH")}
     assert got[(1, "EAST")]["transactions"] == 2 and got[(1, "EAST")]["valid_to"] == dt.datetime(2024, 1, 5, 10)
     assert got[(1, "WEST")]["is_current"] and not got[(1, "EAST")]["is_current"]
+
+
+def test_run_without_dead_letters_reads_empty_dlq(spark):
+    root = f"{new_work_dir(spark, 'edge_no_dlq')}/cleaned"
+    on_time = [(HOUR_10, DELIVERED_10, 1, LINES_10[0]), (HOUR_10, DELIVERED_10, 2, LINES_10[1])]
+    storage.write_cleaned(silver.clean(landing_frame(spark, on_time)), root)
+    assert storage.read_route(spark, root, settings.ROUTE_DLQ).count() == 0
+    assert storage.read_cleaned(spark, root).count() == 1
