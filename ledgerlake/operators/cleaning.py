@@ -176,30 +176,58 @@ def silver_transform(
     )
 
 
-def stage_row_counts(records: DataFrame, cleaned: DataFrame, files: DataFrame) -> DataFrame:
+def key_stats(
+    records: DataFrame,
+    keys: Sequence[str] = ("file_name", "transaction_id"),
+    order: Sequence[str] = ("received_time", "line_no"),
+) -> DataFrame:
+    """Per deduplication key: records, records missing a required value, and the kept row's status.
+
+    ``status`` is null when no record of the key can be kept. One aggregate, combined
+    map-side, so the lines are parsed once for all stage counts.
+    """
+    eligible = ~missing_required()
+    latency = F.unix_timestamp("received_time") - F.unix_timestamp("event_time")
+    return records.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~eligible).alias("dropped"),
+        F.max_by(lateness_status(latency), F.when(eligible, F.struct(*[F.col(c) for c in order]))).alias("status"),
+    )
+
+
+def stage_row_counts(records: DataFrame, files: DataFrame, with_statuses: bool = False) -> DataFrame:
     """Per file: records read, dropped for missing values, removed as duplicates, kept.
 
     ``files`` lists every file to report (one row per ``file_name``), so a header-only
-    file reports zeros. Law: read = dropped + duplicate + kept.
+    file reports zeros. Law: read = dropped + duplicate + kept. With ``with_statuses``
+    the kept rows are also counted per lateness status.
     """
-    read = records.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(missing_required()).alias("rows_dropped")
-    )
-    kept = cleaned.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_kept"))
+    status = F.col("status")
+    aggs = [
+        F.sum("n").alias("rows_read"),
+        F.sum("dropped").alias("rows_dropped"),
+        F.count(status).alias("rows_kept"),
+    ]
+    if with_statuses:
+        aggs += [
+            F.count_if(status == settings.NORMAL).alias("normal_rows"),
+            F.count_if(status == settings.LATE).alias("late_rows"),
+            F.count_if(status == settings.DEAD_LETTER).alias("dead_letter_rows"),
+        ]
+    per_file = key_stats(records).groupBy("file_name").agg(*aggs)
     zero = F.lit(0).cast("bigint")
-    out = files.select("file_name").join(read, "file_name", "left").join(kept, "file_name", "left")
-    out = out.select(
-        "file_name",
-        F.coalesce("rows_read", zero).alias("rows_read"),
-        F.coalesce("rows_dropped", zero).alias("rows_dropped"),
-        F.coalesce("rows_kept", zero).alias("rows_kept"),
+    counted = [c for c in per_file.columns if c != "file_name"]
+    out = files.select("file_name").join(per_file, "file_name", "left").select(
+        "file_name", *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in counted]
     )
+    extra = [c for c in counted if c not in ("rows_read", "rows_dropped", "rows_kept")]
     return out.select(
         "file_name",
         "rows_read",
         "rows_dropped",
         (F.col("rows_read") - F.col("rows_dropped") - F.col("rows_kept")).alias("rows_duplicate"),
         "rows_kept",
+        *extra,
     )
 
 

@@ -27,22 +27,10 @@ def silver_backfill(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
 
 def file_stage_counts(lines: DataFrame) -> DataFrame:
     """Per file with a copy in ``lines``: rows read, dropped, kept after dedup, and per status."""
-    records = landing.typed_records(lines)
-    cleaned = cleaning.silver_transform(records)
-    counts = cleaning.stage_row_counts(records, cleaned, landing.latest_copy_stamps(lines))
-    statuses = cleaned.groupBy("file_name").agg(
-        F.count_if(F.col("record_status") == settings.NORMAL).alias("normal_rows"),
-        F.count_if(F.col("record_status") == settings.LATE).alias("late_rows"),
-        F.count_if(F.col("record_status") == settings.DEAD_LETTER).alias("dead_letter_rows"),
-    )
-    zero = F.lit(0).cast("bigint")
-    return counts.join(statuses, "file_name", "left").select(
-        "file_name",
-        "rows_read",
-        "rows_dropped",
-        "rows_duplicate",
-        F.col("rows_kept").alias("rows_deduplicated"),
-        *[F.coalesce(c, zero).alias(c) for c in ("normal_rows", "late_rows", "dead_letter_rows")],
+    counts = cleaning.stage_row_counts(landing.typed_records(lines), landing.latest_copy_stamps(lines), with_statuses=True)
+    return counts.select(
+        "file_name", "rows_read", "rows_dropped", "rows_duplicate",
+        F.col("rows_kept").alias("rows_deduplicated"), "normal_rows", "late_rows", "dead_letter_rows",
     )
 
 
@@ -57,7 +45,7 @@ def silver_transform_file(spark: SparkSession, lines: DataFrame, file_name: str,
     records = landing.typed_records(one, broadcast_max_rows=1)
     cleaned = cleaning.silver_transform(records).persist(StorageLevel.MEMORY_AND_DISK)
     stamp = spark.range(1).select(F.lit(file_name).alias("file_name"))
-    counts = cleaning.stage_row_counts(records, cleaned, stamp)
+    counts = cleaning.stage_row_counts(records, stamp)
     statuses = cleaned.agg(
         F.count_if(F.col("record_status") == settings.NORMAL).alias("normal_rows"),
         F.count_if(F.col("record_status") == settings.LATE).alias("late_rows"),

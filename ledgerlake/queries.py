@@ -146,8 +146,7 @@ def silver_transform_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: records read, dropped, removed as duplicates and kept."""
     lines = _lines(spark, tables_dir)
-    records = landing.typed_records(lines)
-    return cleaning.stage_row_counts(records, cleaning.silver_transform(records), landing.latest_copy_stamps(lines))
+    return cleaning.stage_row_counts(landing.typed_records(lines), landing.latest_copy_stamps(lines))
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

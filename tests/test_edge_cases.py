@@ -33,7 +33,7 @@ def test_statuses_fills_and_drops(spark):
     assert rows[5]["account_number"] is None
     assert rows[5]["region"] == "UNKNOWN" and rows[5]["transaction_type"] == "UNKNOWN"
     assert rows[7]["customer_id"] is None and rows[7]["branch_id"] is None
-    counts = cleaning.stage_row_counts(records, cleaned, landing.latest_copy_stamps(_hour10(spark))).first()
+    counts = cleaning.stage_row_counts(records, landing.latest_copy_stamps(_hour10(spark))).first()
     assert (counts["rows_read"], counts["rows_dropped"], counts["rows_duplicate"], counts["rows_kept"]) == (14, 5, 1, 8)
 
 
