@@ -232,7 +232,13 @@ def stage_row_counts(records: DataFrame, files: DataFrame, with_statuses: bool =
 
 
 def status_counts(cleaned: DataFrame) -> DataFrame:
-    """Rows per lateness status; all three statuses appear, zero when absent."""
+    """Rows per lateness status; all three statuses appear, zero when absent.
+
+    ``cleaned`` may be the cleaned rows or ``key_stats`` (whose ``status`` column is null
+    for keys with nothing kept); either way only kept rows count.
+    """
+    if "record_status" not in cleaned.columns:
+        cleaned = cleaned.withColumnRenamed("status", "record_status")
     counts = cleaned.agg(
         *[F.count_if(F.col("record_status") == s).alias(s) for s in settings.STATUSES]
     )

@@ -150,8 +150,11 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated records per lateness status over all files."""
-    return cleaning.status_counts(_cleaned(spark, tables_dir))
+    """Deduplicated records per lateness status over all files.
+
+    Only each kept record's status is carried through deduplication, not the whole row.
+    """
+    return cleaning.status_counts(cleaning.key_stats(_records(spark, tables_dir)))
 
 
 def silver_partition_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
