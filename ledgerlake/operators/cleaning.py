@@ -68,8 +68,9 @@ def drop_null_required(df: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) ->
 
 
 def fill_defaults(df: DataFrame, cols: Sequence[str] = FILLED_COLUMNS, value: str = settings.UNKNOWN) -> DataFrame:
-    """Replace nulls in the text columns ``cols`` with ``value``."""
-    return df.fillna(value, subset=list(cols))
+    """Replace nulls in the text columns ``cols`` (those present) with ``value``."""
+    present = [c for c in cols if c in df.columns]
+    return df.fillna(value, subset=present) if present else df
 
 
 def dedup_latest(
@@ -122,8 +123,8 @@ def classify_lateness(
 
 
 def mask_pii(df: DataFrame, cols: Sequence[str] = PII_COLUMNS) -> DataFrame:
-    """Replace ``cols`` in place by the lowercase hex SHA-256 of their UTF-8 text; null stays null."""
-    return df.withColumns({c: F.sha2(F.col(c), 256) for c in cols})
+    """Replace ``cols`` (those present) by the lowercase hex SHA-256 of their UTF-8 text; null stays null."""
+    return df.withColumns({c: F.sha2(F.col(c), 256) for c in cols if c in df.columns})
 
 
 def route_by_status(df: DataFrame) -> DataFrame:
@@ -154,14 +155,17 @@ def silver_transform(
     """Clean typed records into routed Silver/dead-letter rows.
 
     Rows missing a required value are dropped inside the deduplicating aggregate (they
-    can never be kept), which is the same as dropping them first.
+    can never be kept), which is the same as dropping them first. ``records`` may carry
+    only some of the ten columns (the required ones at least): a report that needs few
+    columns then shuffles only those through deduplication.
 
     Output: ``file_name``, the ten columns (name and account hashed),
     ``latency_seconds``, ``record_status``, ``route`` and the storage partition
     ``feed``, ``year``, ``month``, ``day``, ``hour`` taken from the file name.
     """
     extra = [c for c in dict.fromkeys((*keys, *order)) if c not in RAW_COLUMNS and c != "file_name"]
-    kept = records.select("file_name", *extra, *RAW_COLUMNS)
+    raw = [c for c in RAW_COLUMNS if c in records.columns]
+    kept = records.select("file_name", *extra, *raw)
     cleaned = (
         kept.transform(fill_defaults)
         .transform(lambda df: dedup_latest(df, keys, order, eligible=~missing_required()))
@@ -172,7 +176,7 @@ def silver_transform(
     )
     cleaned = with_name_parts(cleaned)
     return cleaned.select(
-        "file_name", *RAW_COLUMNS, "latency_seconds", "record_status", "route", "feed", "year", "month", "day", "hour"
+        "file_name", *raw, "latency_seconds", "record_status", "route", "feed", "year", "month", "day", "hour"
     )
 
 

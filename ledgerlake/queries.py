@@ -17,7 +17,7 @@ from ledgerlake import settings
 from ledgerlake.functions.names import feed_of, file_hour
 from ledgerlake.operators import audits, cleaning, incremental, marts, quality, runs, scoring
 from ledgerlake.plans import gold, hourly, silver
-from ledgerlake.schemas import DAILY_FACT_COLUMNS, HOURLY_FACT_COLUMNS, RAW_COLUMNS, SILVER_COLUMNS
+from ledgerlake.schemas import DAILY_FACT_COLUMNS, HOURLY_FACT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
 from ledgerlake.session import configure, new_work_dir
 from ledgerlake.sources import bronze, landing, storage
 from ledgerlake.streaming import ingest
@@ -52,8 +52,19 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.clean(_lines(spark, tables_dir))
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.filter_reportable(_cleaned(spark, tables_dir))
+def _silver(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Silver rows; with ``columns``, only those raw columns are carried through cleaning."""
+    if columns is None:
+        return marts.filter_reportable(_cleaned(spark, tables_dir))
+    records = _records(spark, tables_dir)
+    keep = [c for c in records.columns if c not in RAW_COLUMNS or c in columns or c in REQUIRED_COLUMNS]
+    return marts.filter_reportable(cleaning.silver_transform(records.select(*keep)))
+
+
+# Raw columns each fact reads.
+_HOURLY_INPUT = ("amount", "transaction_type", "event_time", "received_time")
+_DAILY_INPUT = ("customer_id", "amount", "event_time", "received_time")
+_KPI_INPUT = ("region", "amount", "transaction_type", "event_time", "received_time")
 
 
 def _stored_silver(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, DataFrame]:
@@ -227,17 +238,17 @@ def latency_percentiles_hourly(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fact_transactions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly finance fact over all Silver rows, stored as a table."""
-    return _stored(spark, marts.fact_hourly(_silver(spark, tables_dir)), "fct_transactions_hourly")
+    return _stored(spark, marts.fact_hourly(_silver(spark, tables_dir, _HOURLY_INPUT)), "fct_transactions_hourly")
 
 
 def fact_customer_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily risk fact per customer, stored as a table."""
-    return _stored(spark, marts.fact_customer_daily(_silver(spark, tables_dir)), "fct_transactions_daily")
+    return _stored(spark, marts.fact_customer_daily(_silver(spark, tables_dir, _DAILY_INPUT)), "fct_transactions_daily")
 
 
 def fact_region_kpi_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Executive KPI per event day and region, rebuilt in full."""
-    return _stored(spark, marts.fact_region_kpi_daily(_silver(spark, tables_dir)), "fct_executive_kpi_daily")
+    return _stored(spark, marts.fact_region_kpi_daily(_silver(spark, tables_dir, _KPI_INPUT)), "fct_executive_kpi_daily")
 
 
 def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,12 +347,14 @@ def suspicious_account_scoring(spark: SparkSession, tables_dir: str) -> DataFram
 
 def hourly_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly fact as the high-water-mark load leaves it after every hourly run, stored."""
-    return _stored(spark, incremental.hourly_high_water_mark_replay(_silver(spark, tables_dir)), "fct_transactions_hourly")
+    silver_rows = _silver(spark, tables_dir, _HOURLY_INPUT)
+    return _stored(spark, incremental.hourly_high_water_mark_replay(silver_rows), "fct_transactions_hourly")
 
 
 def daily_fact_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily customer fact as the high-water-mark load leaves it, stored."""
-    return _stored(spark, incremental.daily_high_water_mark_replay(_silver(spark, tables_dir)), "fct_transactions_daily")
+    silver_rows = _silver(spark, tables_dir, _DAILY_INPUT)
+    return _stored(spark, incremental.daily_high_water_mark_replay(silver_rows), "fct_transactions_daily")
 
 
 def late_data_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
