@@ -48,8 +48,13 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.typed_records(_lines(spark, tables_dir))
 
 
-def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.clean(_lines(spark, tables_dir))
+def _cleaned(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Cleaned rows of both routes; with ``columns``, only those raw columns are carried."""
+    if columns is None:
+        return silver.clean(_lines(spark, tables_dir))
+    records = _records(spark, tables_dir)
+    keep = [c for c in records.columns if c not in RAW_COLUMNS or c in columns or c in REQUIRED_COLUMNS]
+    return cleaning.silver_transform(records.select(*keep))
 
 
 def _silver(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -221,17 +226,17 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_rate_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and event date: on-time, late and dead-lettered records."""
-    return audits.late_arrival_rate_by_feed(_cleaned(spark, tables_dir))
+    return audits.late_arrival_rate_by_feed(_cleaned(spark, tables_dir, ()))
 
 
 def dead_letter_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead letters per feed and file hour."""
-    return audits.dead_letter_hourly_summary(_cleaned(spark, tables_dir))
+    return audits.dead_letter_hourly_summary(_cleaned(spark, tables_dir, ("customer_id",)))
 
 
 def latency_percentiles_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate latency percentiles and exact threshold shares per file hour."""
-    return audits.latency_percentiles_hourly(_cleaned(spark, tables_dir))
+    return audits.latency_percentiles_hourly(_cleaned(spark, tables_dir, ()))
 
 
 # --- Gold ---------------------------------------------------------------------------
@@ -335,7 +340,7 @@ def weekday_weekend_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active customers per event day and region."""
-    return audits.distinct_customers_daily(_silver(spark, tables_dir))
+    return audits.distinct_customers_daily(_silver(spark, tables_dir, ("customer_id", "region")))
 
 
 def suspicious_account_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
