@@ -1,20 +1,30 @@
 """The operators of this package, applied to the whole ``documents`` table.
 
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``documents.parquet``
-(doc_id, text, lang, source) and, where named, ``labels.parquet`` or ``benchmark.parquet``.
+(doc_id, text, lang, source) and, where named, ``labels.parquet`` or ``benchmark.parquet``. Tokenizer files are
+read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.llm import quality_rules, secret_scan, spans
+from ledgerlake.llm import decontamination, quality_rules, secret_scan, spans, token_store
+from ledgerlake.session import new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of likely secrets, one row per document.
 
@@ -32,3 +42,32 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether the rule cascade keeps it."""
     return quality_rules.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages of ten words in every document, with the items they come from."""
+    found = decontamination.find_benchmark_passages(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+    )
+
+
+def token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token ids, read the files back, and describe each document in them."""
+    path = new_work_dir(spark, "token-store")
+    tokenizer = _tokenizer_file("byte_bpe_50k.json").read_text()
+    token_store.write_store(_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return token_store.read_store(spark, path).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
