@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, quality_rules, secret_scan, spans, token_store
+from ledgerlake.llm import decontamination, jaccard_join, quality_rules, secret_scan, spans, token_store
 from ledgerlake.session import new_work_dir
 
 
@@ -25,6 +25,13 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard_join.link_documents(
+        _table(spark, tables_dir, "documents"), jaccard_join.Similarity(words=4, percent=85)
+    )
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of likely secrets, one row per document.
 
