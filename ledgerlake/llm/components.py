@@ -33,10 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             moved = moved.union(least.select("node", "least"))
         return moved.filter(F.col("other") != F.col("least")).toDF("a", "b").distinct()
 
-    current = (
-        edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
-    )
-    before, n = None, 0
+    edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter(
+        "a != b"
+    ).distinct().write.parquet(f"{path}/edges")
+    current, before, n = spark.read.parquet(f"{path}/edges"), None, 0
     while True:
         current = star(star(current, larger=True), larger=False)
         current.write.parquet(f"{path}/{n}")

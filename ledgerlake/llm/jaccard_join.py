@@ -41,7 +41,7 @@ U64 = np.uint64
 # Ratio between the ends of a size band.
 BAND = 1.3
 # Estimated cost of a subset with fewer than two n-grams, in index entries.
-WEAK_SUBSET_COST = 40.0
+WEAK_SUBSET_COST = 10.0
 # Counters of the n-gram frequency sketch, and how far above the mean load a common one lies.
 SKETCH_BITS = 22
 COMMON = 32
