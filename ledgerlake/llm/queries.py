@@ -10,10 +10,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, jaccard_join, quality_rules, secret_scan, spans, token_store
+from ledgerlake.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    spans,
+    token_store,
+)
 from ledgerlake.session import new_work_dir
 
 
@@ -25,6 +34,11 @@ def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """Fixed number from 0 to ``folds`` - 1 for every document, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 on four-word shingles."""
     return jaccard_join.link_documents(
@@ -78,3 +92,26 @@ def token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_id.train(docs.filter(_fold(5) != 0).select(F.col("doc_id").alias("key"), "text", "lang"))
+    return language_id.predict(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), F.col("probability").alias("score")
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document as the labels mark it, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    labelled = docs.select("doc_id", "text").filter(_fold(5) != 0).join(labels, "doc_id")
+    model = quality_model.train(labelled.withColumnRenamed("doc_id", "key"))
+    return quality_model.score(docs, model).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        F.col("probability").alias("score"),
+        (F.col("probability") >= 0.3).cast("int").alias("predicted"),
+    )
