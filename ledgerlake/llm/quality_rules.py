@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.columns import let
 from ledgerlake.session import new_work_dir
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -23,11 +24,6 @@ SAMPLE_ROWS = 500
 Measures = Mapping[str, Column]
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body's lambdas read it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def split_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; null and blank texts have none."""
     bare = F.btrim(F.coalesce(text.cast("string"), F.lit("")), F.lit(" \t\n\x0b\f\r"))
@@ -37,7 +33,7 @@ def split_words(text: Column) -> Column:
 def duplicate_lines(text: Column) -> Column:
     """Number of lines with a word that equal an earlier line."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
+    return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("long")
 
 
 def repeated_window_words(words: Column) -> Column:
@@ -53,8 +49,8 @@ def repeated_window_words(words: Column) -> Column:
             same = lambda x, k: F.coalesce(F.get(found, k)["h"] == x["h"], F.lit(False))
             return F.filter(found, lambda x, k: same(x, k - 1) | same(x, k + 1))
 
-        at = F.sort_array(F.transform(_let(ranked, repeated), lambda x: x["i"]))
-        gaps = _let(
+        at = F.sort_array(F.transform(let(ranked, repeated), lambda x: x["i"]))
+        gaps = let(
             at,
             lambda starts: F.transform(
                 starts,
@@ -66,18 +62,18 @@ def repeated_window_words(words: Column) -> Column:
     def counted(found: Column) -> Column:
         return F.when(F.size(F.array_distinct(found)) == F.size(found), F.lit(0)).otherwise(covered(found))
 
-    windows = _let(
+    windows = let(
         words,
         lambda w: F.transform(
             F.sequence(F.lit(0), F.size(w) - WINDOW_WORDS),
             lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW_WORDS))),
         ),
     )
-    return F.when(F.size(words) <= WINDOW_WORDS, F.lit(0)).otherwise(_let(windows, counted)).cast("long")
+    return F.when(F.size(words) <= WINDOW_WORDS, F.lit(0)).otherwise(let(windows, counted)).cast("long")
 
 
 def _adjacent_repeats(words: Column) -> Column:
-    return _let(words, lambda w: F.size(F.filter(w, lambda x, i: F.coalesce(F.get(w, i + 1) == x, F.lit(False)))))
+    return let(words, lambda w: F.size(F.filter(w, lambda x, i: F.coalesce(F.get(w, i + 1) == x, F.lit(False)))))
 
 
 def measures(text: Column, words: Column) -> dict[str, Column]:
@@ -142,7 +138,7 @@ def estimate(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int
     sample = spark.read.parquet(path)
 
     def timed(rejects: Callable[[Measures], Column]) -> tuple[float, int, int]:
-        condition = _let(split_words(F.col("text")), lambda words: rejects(measures(F.col("text"), words)))
+        condition = let(split_words(F.col("text")), lambda words: rejects(measures(F.col("text"), words)))
         seconds = []
         for _ in range(2):  # the first run also compiles code
             start = time.perf_counter()
@@ -181,7 +177,7 @@ def keep_good_documents(
     """
     ordered = order_rules(rules, estimates or estimate(docs, rules))
     text = docs["text"].cast("string")
-    rejected_by = _let(split_words(text), lambda words: first_rejection(ordered, measures(text, words)))
+    rejected_by = let(split_words(text), lambda words: first_rejection(ordered, measures(text, words)))
     return docs.filter(rejected_by.isNull())
 
 
@@ -202,7 +198,7 @@ def judge_documents(
     def judged(words: Column) -> Column:
         found = measures(text, words)
         base_measures = F.struct(*(found[name].alias(name) for name in BASE_MEASURES))
-        return _let(
+        return let(
             base_measures,
             lambda base_found: F.struct(
                 *(base_found[name].alias(name) for name in BASE_MEASURES),
@@ -211,7 +207,7 @@ def judge_documents(
         )
 
     rejected_by = F.col("judged.rejected_by")
-    return docs.select("doc_id", _let(split_words(text), judged).alias("judged")).select(
+    return docs.select("doc_id", let(split_words(text), judged).alias("judged")).select(
         "doc_id",
         *(F.col(f"judged.{name}").alias(name) for name in BASE_MEASURES),
         F.coalesce(rejected_by.isin(*base), F.lit(False)).alias("base_failed"),

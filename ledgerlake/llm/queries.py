@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     decontamination,
+    disclosure,
     jaccard_join,
     language_id,
+    piece_model,
     quality_model,
     quality_rules,
     secret_scan,
@@ -115,3 +117,24 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("probability").alias("score"),
         (F.col("probability") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the same text."""
+    model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
+    encoded = piece_model.encode_pieces(_table(spark, tables_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "lossless")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and spans of personal data and of words that reveal it, one row per document.
+
+    ``base_sha256`` is the digest of the spans that the patterns find.
+    """
+    found = disclosure.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(spans.count_kind(found["spans"], kind).alias(f"n_{kind}") for kind in disclosure.KINDS),
+        spans.digest(found["spans"], disclosure.KINDS).alias("base_sha256"),
+        spans.written(found["spans"]).alias("spans"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,33 +48,45 @@ class WordwiseEncoder:
     special tokens count as ordinary text.
     """
 
-    def __init__(self, tokenizer: str):
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        size = self._tokenizer.get_vocab_size()
+    def __init__(self, tokenizer: Tokenizer, words: Tokenizer | None = None, mark: str = "Ġ"):
+        """``words`` encodes words that follow a space, where that needs other settings than whole
+        texts; ``mark`` stands for the space in its tokens."""
+        self._tokenizer, self._word_tokenizer = tokenizer, words or tokenizer
+        for one in (self._tokenizer, self._word_tokenizer):
+            one.encode_special_tokens = True
+        self._unusual = _UNUSUAL_SPACE
+        size = tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._opens = np.zeros(size, bool)
-        self._opens[[i for t, i in self._tokenizer.get_vocab().items() if t[0] == "Ġ"]] = True
+        self._opens[[i for t, i in tokenizer.get_vocab().items() if t.startswith(mark)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._ids = _Positions(), np.zeros(0, self.dtype)
         self._ends, self._known = np.zeros(1, np.int64), 0
 
+    def _run(self, tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._run(self._tokenizer, texts)
+
+    def _new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, each after a space, in a row, and where each word's start."""
+        lines = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        ids = np.concatenate(self._run(self._word_tokenizer, [" " + " ".join(line) for line in lines]))
+        starts = np.flatnonzero(self._opens[ids])
+        if len(starts) != len(words):
+            parts = self._run(self._word_tokenizer, [" " + word for word in words])
+            ids, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+        return ids, starts
 
     def _learn(self) -> None:
         """Encode the words that were numbered since the last call, many to a string."""
-        new = list(self._words)[self._known :] if self._known else list(self._words)
+        new = list(islice(self._words, self._known, None))
         if not new:
             return
-        lines = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-        ids = np.concatenate(self._whole([" " + " ".join(line) for line in lines]))
-        starts = np.flatnonzero(self._opens[ids])
-        if len(starts) != len(new):
-            parts = self._whole([" " + word for word in new])
-            ids, starts = np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
+        ids, starts = self._new_words(new)
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.append(starts[1:], len(ids))])
         self._ids = np.concatenate([self._ids, ids])
         self._known = len(self._words)
@@ -83,7 +95,7 @@ class WordwiseEncoder:
         """Token ids of every text, as the tokenizer gives them without added tokens."""
         if len(self._words) > REMEMBERED_WORDS:
             self._forget()
-        plain = [not _UNUSUAL_SPACE.search(t) for t in texts]
+        plain = [not self._unusual.search(t) for t in texts]
         others = iter(self._whole([t for t, p in zip(texts, plain) if not p]))
         parts = [t.split(" ") for t, p in zip(texts, plain) if p]
         heads = iter(self._whole([p[0] for p in parts]))
@@ -112,11 +124,11 @@ def _encoder(tokenizer: str) -> WordwiseEncoder:
     """The worker process's encoder, kept from task to task with the words it knows."""
     if tokenizer not in _encoders:
         _encoders.clear()
-        _encoders[tokenizer] = WordwiseEncoder(tokenizer)
+        _encoders[tokenizer] = WordwiseEncoder(Tokenizer.from_str(tokenizer))
     return _encoders[tokenizer]
 
 
-def _groups(texts: list[str]) -> Iterator[tuple[int, int]]:
+def text_groups(texts: list[str]) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts with about GROUP_CHARS characters each."""
     start, size = 0, 0
     for i, text in enumerate(texts):
@@ -153,7 +165,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             own = batch.column(0).to_pylist()
-            for low, high in _groups(texts):
+            for low, high in text_groups(texts):
                 shard = batch.column(2)[0].as_py()
                 for doc_id, ids in zip(own[low:high], encoder.encode(texts[low:high])):
                     doc_ids.append(doc_id)
