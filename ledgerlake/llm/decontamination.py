@@ -259,3 +259,12 @@ def find_benchmark_passages(
             f"doc_id {ids}, n_words bigint, n_hit bigint, item_ids array<string>, near_item_ids array<string>",
         )
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose id has no exact occurrence of a benchmark window, unchanged.
+
+    Rows with a null id are kept.
+    """
+    hit = find_benchmark_passages(docs, benchmark, size).filter("n_hit > 0").select("doc_id").distinct()
+    return docs.join(hit, "doc_id", "left_anti").select(*(docs[c] for c in docs.columns))

@@ -23,6 +23,7 @@ from ledgerlake.llm import (
     quality_rules,
     secret_scan,
     spans,
+    suffix_tree,
     token_store,
 )
 from ledgerlake.session import new_work_dir
@@ -138,3 +139,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         spans.digest(found["spans"], disclosure.KINDS).alias("base_sha256"),
         spans.written(found["spans"]).alias("spans"),
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under models learnt from six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _fold(7) == 2
+    model = suffix_tree.train(docs.filter(~held_out).select("text"))
+    return suffix_tree.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("frequency_score").alias("base_score"),
+        "score",
+    )
