@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # One field per match, over the line with a comma put in front: the separator, then a
 # quoted run (possibly unclosed, possibly followed by stray text) or a plain run of
 # non-commas. Every match consumes its comma, so an empty first field is never skipped.
-# The unrolled quoted-run pattern keeps long fields from recursing in the regex engine.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)'
+# Possessive repeats keep long quoted fields from recursing in the regex engine.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)[^,]*|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -263,7 +263,7 @@ def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct branch and region pairs in Silver."""
-    return marts.distinct_branches(_silver(spark, tables_dir))
+    return marts.distinct_branches(_silver(spark, tables_dir, ("branch_id", "region")))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +273,7 @@ def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch dimension rebuilt from Silver, stamped with the build time."""
-    return _stored(spark, marts.dim_branches(_silver(spark, tables_dir)), "dim_branches")
+    return _stored(spark, marts.dim_branches(_silver(spark, tables_dir, ("branch_id", "region"))), "dim_branches")
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,7 +335,9 @@ def enrich_daily_with_customers(spark: SparkSession, tables_dir: str) -> DataFra
 
 def weekday_weekend_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekday against weekend KPIs per region, through the calendar."""
-    return marts.weekday_weekend_kpi(marts.fact_region_kpi_daily(_silver(spark, tables_dir)), marts.dim_date(spark))
+    return marts.weekday_weekend_kpi(
+        marts.fact_region_kpi_daily(_silver(spark, tables_dir, _KPI_INPUT)), marts.dim_date(spark)
+    )
 
 
 def approx_distinct_customers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +385,7 @@ def fact_upsert_by_key(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
     """Merge the daily fact of files from ``cutoff`` on into the stored fact of earlier files, by date."""
     work, stored = _stored_silver(spark, tables_dir, "fact_upsert_by_key")
     silver_rows = stored.withColumn("_file_hour", storage.stored_file_hour())
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = storage.wall_clock(cutoff)
     target = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") < cut)), f"{work}/v=1")
     batch = storage.write_table(marts.fact_customer_daily(silver_rows.where(F.col("_file_hour") >= cut)), f"{work}/batch")
     merged = incremental.upsert_by_key(spark.read.parquet(target), spark.read.parquet(batch), ["transaction_date"])
@@ -498,4 +500,4 @@ def streaming_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def branch_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region history of every branch (type-2 dimension), explaining branch-dimension conflicts."""
-    return _stored(spark, marts.branch_region_history(_silver(spark, tables_dir)), "dim_branch_region_history")
+    return _stored(spark, marts.branch_region_history(_silver(spark, tables_dir, ("branch_id", "region"))), "dim_branch_region_history")

@@ -89,16 +89,25 @@ def dead_letter_sink(rows: DataFrame, root: str, feed: str, hour: dt.datetime) -
     return hour_partition_overwrite(rows, root, settings.ROUTE_DLQ, feed, hour)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing was written there yet.
+
+    Only a missing path counts as empty; any other failure to read is raised.
+    """
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_route(spark: SparkSession, root: str, route: str) -> DataFrame:
     """All stored rows of one route, partition columns as ints.
 
     A route no run has written rows to yet (say, no dead letters at all) reads as empty.
     """
-    path = route_root(root, route)
-    try:
-        return spark.read.schema(STORED_SCHEMA).option("basePath", path).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], STORED_SCHEMA)
+    return read_or_empty(spark, route_root(root, route), STORED_SCHEMA)
 
 
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +128,11 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A naive time as a literal in the session's time zone, whatever zone this machine is in."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp")
+
+
 def stored_file_hour() -> Column:
     """The file hour of a stored row, from its partition columns only (prunes partitions)."""
     return F.make_timestamp(
@@ -134,7 +148,7 @@ def read_silver_range(spark: SparkSession, root: str, start: dt.datetime, end: d
     """
     h = stored_file_hour()
     return read_route(spark, root, settings.ROUTE_SILVER).where(
-        (h >= F.lit(start).cast("timestamp")) & (h < F.lit(end).cast("timestamp"))
+        (h >= wall_clock(start)) & (h < wall_clock(end))
     )
 
 

@@ -36,3 +36,18 @@ def test_quoting_rules(spark):
     df = spark.createDataFrame([(s,) for s in samples], "line string")
     got = [list(r[0]) for r in df.select(F.transform(csv_fields(F.col("line")), unquote)).collect()]
     assert got == [python_fields(s) for s in samples]
+
+
+def test_long_quoted_fields_and_line_ends_inside_values(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions import casts, csv
+
+    quoted = '1,"' + '""' * 20000 + '",2'
+    row = spark.createDataFrame([(quoted, "2024-02-20 10:00:00\r", "12\n")], "line string, time string, number string").select(
+        F.length(csv.field_at(csv.csv_fields(F.col("line")), 2)),
+        csv.field_at(csv.csv_fields(F.col("line")), 3),
+        casts.strict_timestamp(F.col("time")),
+        casts.strict_int(F.col("number")),
+    ).first()
+    assert tuple(row) == (20000, "2", None, None)
