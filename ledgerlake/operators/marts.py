@@ -13,6 +13,7 @@ from ledgerlake.functions.money import money_sum
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.cleaning import CLEANED_ROWS_SQL
 from ledgerlake.schemas import RAW_COLUMNS
+from ledgerlake.sources import storage
 
 STAGED_COLUMNS = ("file_name",) + RAW_COLUMNS + ("latency_seconds", "record_status")
 
@@ -121,7 +122,7 @@ def distinct_branches(silver: DataFrame) -> DataFrame:
 
 def stamp_updated_at(df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Add ``updated_at``: ``as_of`` when given, else the build's current time (one value per query)."""
-    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    stamp = F.current_timestamp() if as_of is None else storage.wall_clock(as_of)
     return df.withColumn("updated_at", stamp)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.operators import cleaning
-from ledgerlake.sources import landing, storage
+from ledgerlake.sources import bronze, landing, storage
 
 
 def clean(lines: DataFrame) -> DataFrame:
@@ -20,8 +20,17 @@ def clean(lines: DataFrame) -> DataFrame:
 
 
 def silver_backfill(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
-    """Clean every file and store Silver and dead letters under ``root``; return what is stored."""
-    storage.write_cleaned(clean(lines), root)
+    """Clean every file and store Silver and dead letters under ``root``; return what is stored.
+
+    Both partitions of every file in ``lines`` are replaced, also where a route has no rows.
+    """
+    storage.write_cleaned(clean(lines), root, rerun=lines)
+    return storage.read_cleaned(spark, root)
+
+
+def bronze_replay(spark: SparkSession, stored_lines: DataFrame, root: str) -> DataFrame:
+    """Rebuild Silver and dead letters of every file in Bronze under ``root``; return what is stored."""
+    storage.write_cleaned(cleaning.silver_transform(bronze.replay_records(stored_lines)), root, rerun=stored_lines)
     return storage.read_cleaned(spark, root)
 
 
@@ -53,8 +62,9 @@ def silver_transform_file(spark: SparkSession, lines: DataFrame, file_name: str,
     )
     row = {**counts.first().asDict(), **statuses.first().asDict()}
     feed, hour = name_parts(file_name)
-    for route in (settings.ROUTE_SILVER, settings.ROUTE_DLQ):
-        storage.hour_partition_overwrite(cleaned.where(F.col("route") == route), root, route, feed, hour)
+    silver_rows, dead_letters = cleaning.split_routes(cleaned)
+    storage.hour_partition_overwrite(silver_rows, root, settings.ROUTE_SILVER, feed, hour)
+    storage.dead_letter_sink(dead_letters, root, feed, hour)
     cleaned.unpersist()
     return spark.createDataFrame(
         [(row["file_name"], row["rows_read"], row["rows_dropped"], row["rows_kept"],
@@ -83,5 +93,5 @@ def rerun_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: s
     and the time of the rerun.
     """
     chosen = lines.join(files.select("file_name").distinct(), "file_name", "left_semi")
-    storage.write_cleaned(clean(chosen), root)
+    storage.write_cleaned(clean(chosen), root, rerun=chosen)
     return files.select("file_name").distinct().withColumn("rerun_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))

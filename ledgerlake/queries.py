@@ -154,7 +154,7 @@ def silver_transform_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir)
     work = new_work_dir(spark, "silver_transform_file")
-    storage.write_cleaned(silver.clean(lines), f"{work}/cleaned")
+    silver.silver_backfill(spark, lines, f"{work}/cleaned")
     storage.write_table(silver.file_stage_counts(lines), f"{work}/stage_counts")
     return storage.read_cleaned(spark, f"{work}/cleaned").select(*SILVER_OUTPUT)
 
@@ -197,16 +197,14 @@ def bronze_replay_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild Silver and dead letters from stored Bronze lines."""
     work = new_work_dir(spark, "bronze_replay_silver")
     bronze.bronze_land(_lines(spark, tables_dir), f"{work}/bronze")
-    records = bronze.replay_records(bronze.read_bronze(spark, f"{work}/bronze"))
-    storage.write_cleaned(cleaning.silver_transform(records), f"{work}/cleaned")
-    return storage.read_cleaned(spark, f"{work}/cleaned").select(*SILVER_OUTPUT)
+    stored_lines = bronze.read_bronze(spark, f"{work}/bronze")
+    return silver.bronze_replay(spark, stored_lines, f"{work}/cleaned").select(*SILVER_OUTPUT)
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per transaction id across all files, stored as a table."""
-    current = incremental.upsert_transactions(_records(spark, tables_dir))
-    out = incremental.finish_current(current).select(*SILVER_OUTPUT)
-    return _stored(spark, out, "transactions_current")
+    current = incremental.current_transactions(_records(spark, tables_dir))
+    return _stored(spark, current, "transactions_current").select(*SILVER_OUTPUT)
 
 
 def pii_leak_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ledgerlake import settings
+from ledgerlake.functions.names import with_name_parts
 from ledgerlake.schemas import PARTITION_COLUMNS, RAW_SCHEMA
 
 STORED_SCHEMA = T.StructType(
@@ -32,6 +33,8 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
+_STORED_TYPES = {f.name: f.dataType for f in STORED_SCHEMA.fields}
+
 _WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
 
@@ -45,14 +48,28 @@ def padded_partitions(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.lpad(F.col(c).cast("string"), w, "0") for c, w in _WIDTHS.items()})
 
 
-def write_cleaned(cleaned: DataFrame, root: str) -> None:
+def _partition_markers(files: DataFrame) -> DataFrame:
+    """One row per file and route with only its partition set, so that the partition is always written."""
+    both = files.select("file_name").distinct().withColumn(
+        "route", F.explode(F.array(F.lit(settings.ROUTE_SILVER), F.lit(settings.ROUTE_DLQ)))
+    )
+    parts = with_name_parts(both).where(F.col("hour").isNotNull())
+    return parts.select(
+        *[c if c in parts.columns else F.lit(None).cast(t).alias(c) for c, t in _STORED_TYPES.items()], "route"
+    )
+
+
+def write_cleaned(cleaned: DataFrame, root: str, rerun: DataFrame | None = None) -> None:
     """Store routed rows under ``root``: Silver and dead letters in one pass.
 
     Dynamic partition overwrite: each written file-hour partition is replaced, every
-    other partition is left as it was, so rerunning files is idempotent. A file whose
-    rerun yields no rows for a route leaves that route's partition alone; the per-file
-    job (``hour_partition_overwrite``) clears it.
+    other partition is left as it was, so rerunning files is idempotent. ``rerun`` lists
+    the files (``file_name``) whose earlier rows must not survive: both of their
+    partitions are replaced even if a route has no rows now. Each of them then holds one
+    marker row without a transaction id, which ``read_route`` leaves out.
     """
+    if rerun is not None:
+        cleaned = cleaned.select(*STORED_SCHEMA.fieldNames(), "route").unionByName(_partition_markers(rerun))
     out = padded_partitions(cleaned.select(*STORED_SCHEMA.fieldNames(), "route"))
     # Rebalance groups each partition's rows into few files; adaptive execution splits a
     # partition that holds a large share of the rows instead of sending it to one task.
@@ -76,11 +93,12 @@ def partition_path(root: str, route: str, feed: str, hour: dt.datetime) -> str:
 def hour_partition_overwrite(rows: DataFrame, root: str, route: str, feed: str, hour: dt.datetime) -> str:
     """Replace exactly one file-hour leaf of one route with ``rows``, even when empty.
 
-    An empty write still replaces the leaf, so a rerun clears stale rows.
+    An empty write still replaces the leaf, so a rerun clears stale rows. Adaptive
+    execution sizes the output files; a large hour is written by several tasks.
     """
     path = partition_path(root, route, feed, hour)
     leaf = rows.select(*[c for c in STORED_SCHEMA.fieldNames() if c not in PARTITION_COLUMNS])
-    leaf.coalesce(1).write.mode("overwrite").parquet(path)
+    leaf.hint("rebalance").write.mode("overwrite").parquet(path)
     return path
 
 
@@ -89,7 +107,7 @@ def dead_letter_sink(rows: DataFrame, root: str, feed: str, hour: dt.datetime) -
     return hour_partition_overwrite(rows, root, settings.ROUTE_DLQ, feed, hour)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The table at ``path``, or an empty one if nothing was written there yet.
 
     Only a missing path counts as empty; any other failure to read is raised.
@@ -107,7 +125,7 @@ def read_route(spark: SparkSession, root: str, route: str) -> DataFrame:
 
     A route no run has written rows to yet (say, no dead letters at all) reads as empty.
     """
-    return read_or_empty(spark, route_root(root, route), STORED_SCHEMA)
+    return read_or_empty(spark, route_root(root, route), STORED_SCHEMA).where(F.col("transaction_id").isNotNull())
 
 
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
