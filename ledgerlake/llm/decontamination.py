@@ -194,9 +194,14 @@ def _match(terms: np.ndarray, passage: np.ndarray, places: list[dict], size: int
     if hit:
         return hit, False
     for place in places:
+        low = max(0, place["position"] - length - slack + 1)
+        # A window can only be near if each of its words stands somewhere around the anchor.
+        around = np.isin(passage, terms[low : place["position"] + length + slack])
+        present = np.concatenate([[0], np.cumsum(around)])
         for start in range(max(0, place["anchor"] - length + 1), min(place["anchor"], len(passage) - length) + 1):
+            if present[start + length] - present[start] < length:
+                continue
             window = np.unique(passage[start : start + length])
-            low = max(0, place["position"] - length - slack + 1)
             for begin in range(low, place["position"] + 1):
                 if np.isin(window, terms[begin : begin + length + slack]).all():
                     return hit, True
