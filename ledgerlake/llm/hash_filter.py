@@ -11,17 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 22
-
-
-def build(keys: DataFrame, key: Column) -> np.ndarray:
-    """Filter of the 64-bit hashes ``key`` in ``keys``: 2**22 bits, 512 KB."""
-    slots = keys.select(F.shiftrightunsigned(key, 64 - BITS).cast("int").alias("slot")).distinct().toArrow()
-    flags = np.zeros(1 << BITS, bool)
-    flags[slots.column("slot").drop_null().to_numpy()] = True
-    return np.packbits(flags)
+# Bits in one of Spark's bitmaps, as a power of two.
+PART = 15
+
+
+def build(keys: DataFrame, key: Column, bits: int = BITS) -> np.ndarray:
+    """Filter of the 64-bit hashes ``key`` in ``keys``, with 2**bits bits: 512 KB by default."""
+    slot = F.shiftrightunsigned(key, 64 - bits)
+    rows = (
+        keys.filter(key.isNotNull())
+        .select(F.shiftright(slot, PART).cast("int").alias("part"), slot.bitwiseAND(F.lit((1 << PART) - 1).cast("long")).alias("bit"))
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("flags"))
+        .collect()
+    )
+    packed = np.zeros((1 << (bits - PART), 1 << (PART - 3)), np.uint8)
+    for row in rows:
+        packed[row["part"]] = np.frombuffer(row["flags"], np.uint8)
+    return packed.ravel()
 
 
 def passes(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of the unsigned 64-bit ``hashes`` may be among the filter's keys."""
-    slots = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    return (packed[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+    bits = (8 * len(packed)).bit_length() - 1
+    slots = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return (packed[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1

@@ -153,15 +153,48 @@ def test_personal_data_and_the_name_beside_it(spark):
     assert kinds == ["phone", "card", "ip"]
 
 
-def test_suffix_tree_prefers_texts_like_those_it_learnt(spark, prose):
-    model = suffix_tree.train(table(spark, prose).select("text"), suffix_tree.TreeSettings(min_share=1e-3, min_gain=2.0))
-    found = by_id(suffix_tree.score(table(spark, ["kalo mitu loka", "zzqx wwvk jjpy", None, ""]), model))
-    assert found[0]["score"] > found[1]["score"]
-    assert found[2]["n_tokens"] == found[3]["n_tokens"] == 1
-    # The automaton finds the same longest contexts wherever a lane of text begins.
-    line = "kalo mi é tulo\n".encode()
-    chances = suffix_tree.stream_chances(np.frombuffer(line * 200, np.uint8), model).reshape(200, len(line))
-    assert np.allclose(chances, chances[0])
+def test_suffix_tree_equals_walking_down_the_contexts(spark, prose, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)  # so that other runs are joined
+    learn = [*prose, *["lo ka mi tu mi ka"] * 9, *["lo ka lo tu"] * 5]
+    rules = suffix_tree.TreeSettings(depth=2, min_count=3, min_gain=2.0)
+    found = by_id(suffix_tree.score(table(spark, learn), suffix_tree.train(table(spark, learn).select("text"), rules)))
+
+    texts = [[*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split(), "\n"] for t in learn]
+    times = collections.Counter(tuple(t[i : i + k]) for t in texts for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    tokens, types = sum(map(len, texts)), sum(len(run) == 1 for run in times)
+    after = collections.defaultdict(dict)
+    for run, n in times.items():
+        if len(run) > 1 and n >= 3:
+            after[run[:-1]][run[-1]] = n
+    left = {}
+
+    def chance(context, word):
+        if not context:
+            return (times[(word,)] + 1) / (tokens + types + 1)
+        if context not in left:
+            return chance(context[1:], word)
+        return max(0, after[context].get(word, 0) - 0.75) / times[context] + left[context] * chance(context[1:], word)
+
+    for context in sorted(after, key=len):
+        if len(context) == 1 or context[1:] in left:
+            follow, total = after[context], times[context]
+            rest = 1 - sum(n - 0.75 for n in follow.values()) / total
+            parent = {w: chance(context[1:], w) for w in follow}
+            gain = sum(n * np.log(((n - 0.75) / total + rest * parent[w]) / parent[w]) for w, n in follow.items())
+            if gain + (total - sum(follow.values())) * np.log(rest) >= 2.0:
+                left[context] = rest
+    assert {len(c) for c in left} == {1, 2}
+    for i, text in enumerate(texts):
+        expected = sum(np.log10(chance(tuple(text[max(0, k - 2) : k]), w)) for k, w in enumerate(text))
+        assert np.isclose(found[i]["score"], expected), i
+        assert np.isclose(found[i]["frequency_score"], sum(np.log10(chance((), w)) for w in text))
+        assert found[i]["n_tokens"] == found[i]["n_known"] == len(text)
+
+
+def test_suffix_tree_without_training_texts(spark):
+    nothing = spark.createDataFrame([], "text string")
+    found = by_id(suffix_tree.score(table(spark, ["a b", None]), suffix_tree.train(nothing)))
+    assert [(found[i]["n_tokens"], found[i]["n_known"], found[i]["score"]) for i in (0, 1)] == [(3, 0, 0.0), (1, 0, 0.0)]
 
 
 def test_classifiers_on_held_out_texts(spark):
