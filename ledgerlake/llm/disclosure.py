@@ -7,8 +7,9 @@ information log(p(e, t) / (p(e) p(t))), as a share of the entity's own informati
 that occurs with the entity alone reveals all of it (share 1), an unrelated word nothing. Words above
 a threshold are generalised, and above a higher one removed, in every text that has the entity.
 
-A pair of entity and word only counts if the word stands beside the entity in several different
-surroundings. So copies of one text don't turn all of its rare words into revealing ones.
+Words count wherever they stand in the text, since a letter may have the name at its top and the phone
+number at its end. A pair of entity and word only counts if several different texts have both. In a
+single text, and in its copies, nothing tells a name from any other rare word.
 """
 
 from __future__ import annotations
@@ -45,13 +46,12 @@ _HINTS = {
 
 @dataclass(frozen=True)
 class Thresholds:
-    """``generalise`` and ``remove``: shares of an entity's information. ``contexts``: different
-    surroundings that a word must share with an entity. ``reach``: characters looked at on each side."""
+    """``generalise`` and ``remove``: shares of an entity's information. ``texts``: different texts that
+    must have both the entity and the word. With 1, all rare words beside an entity are hidden."""
 
     generalise: float = 0.8
     remove: float = 0.95
-    contexts: int = 3
-    reach: int = 60
+    texts: int = 2
 
 
 def matches(text: Column, pattern: Column) -> Column:
@@ -119,28 +119,26 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3))
 
 
-def revealing_words(docs: DataFrame, entities: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _pairs(found: DataFrame, key: str) -> DataFrame:
+    """Every entity of a text with every word of it: (key, entity, word)."""
+    return found.select(key, "words", F.explode("entities").alias("entity")).select(key, "entity", F.explode("words").alias("word"))
+
+
+def revealing_words(docs: DataFrame, found: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Words that reveal an entity: (entity, word, share).
 
-    ``entities`` has a row (doc_id, entity, surroundings) for each occurrence. Frequencies are
-    counted over all texts of ``docs``.
+    ``found`` has a row (text_hash, entities, words) for each text with entities, both arrays without
+    repeats. Frequencies are counted over all texts of ``docs``.
     """
-    beside = entities.select("entity", F.explode(_words(F.col("surroundings"))).alias("word"), F.xxhash64("surroundings").alias("context"))
-    pairs = (
-        beside.distinct()
-        .groupBy("entity", "word")
-        .agg(F.count("*").alias("contexts"))
-        .filter(F.col("contexts") >= thresholds.contexts)
-        .select("entity", "word")
-    )
     together = (
-        entities.select("doc_id", "entity", F.explode(_words(F.col("surroundings"))).alias("word"))
-        .distinct()
-        .join(pairs, ["entity", "word"], "left_semi")
+        _pairs(found, "text_hash")
+        .groupBy("entity", "word", "text_hash")
+        .agg(F.count("*").alias("copies"))
         .groupBy("entity", "word")
-        .agg(F.count("*").alias("n_both"))
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
+        .filter(F.col("texts") >= thresholds.texts)
     )
-    of_entity = entities.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    of_entity = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     of_word = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     n = docs.agg(F.count("*").alias("n"))
     information = F.log(F.col("n") / F.col("n_entity"))
@@ -167,25 +165,16 @@ def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -
     docs.select("doc_id", find_entities(F.col("text")).alias("found"), "text").select(
         "doc_id",
         F.transform("found", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(SPANS_TYPE).alias("spans"),
-        F.transform(
-            "found",
-            lambda s: F.struct(
-                F.xxhash64(s["kind"], F.lower(s["value"])).alias("entity"),
-                F.concat_ws(
-                    " ",
-                    F.substring("text", F.greatest(s["start"] - thresholds.reach, F.lit(0)) + 1, F.least(s["start"], F.lit(thresholds.reach))),
-                    F.substring("text", s["end"] + 1, F.lit(thresholds.reach)),
-                ).alias("surroundings"),
-            ),
-        ).alias("entities"),
+        F.array_distinct(F.transform("found", lambda s: F.xxhash64(s["kind"], F.lower(s["value"])))).alias("entities"),
+        F.xxhash64("text").alias("text_hash"),
+        F.when(F.size("found") > 0, _words(F.col("text"))).alias("words"),
     ).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
-    entities = found.select("doc_id", F.explode("entities").alias("e")).select("doc_id", "e.*")
-    revealing = revealing_words(docs, entities, thresholds)
+    with_entities = found.filter(F.size("entities") > 0)
+    revealing = revealing_words(docs, with_entities, thresholds)
     hidden = (
-        entities.select("doc_id", "entity")
-        .distinct()
-        .join(revealing, "entity")
+        _pairs(with_entities, "doc_id")
+        .join(revealing, ["entity", "word"])
         .groupBy("doc_id")
         .agg(
             F.collect_set("word").alias("words"),

@@ -153,6 +153,20 @@ def test_personal_data_and_the_name_beside_it(spark):
     assert kinds == ["phone", "card", "ip"]
 
 
+def test_a_name_far_from_a_rare_phone_number_is_hidden(spark):
+    # People and numbers are made up for the test.
+    letter = "Dear Zelvanor, about water {}" + " and water" * 100 + " call +1 (555) 123-4567"
+    once = "Dear Morquist, about water" + " and water" * 100 + " call +1 (555) 765-4321"
+    texts = [letter.format(1), letter.format(2), once, once, *(f"Dear reader, call about water and {i}" for i in range(40))]
+    hidden = by_id(disclosure.hide_personal_data(table(spark, texts)))
+    for i in (0, 1):
+        assert hidden[i]["text"] == texts[i].replace("Zelvanor", "").replace("+1 (555) 123-4567", "[PHONE]")
+    # Copies of one text are no more evidence than the text itself, unless a single text is enough.
+    assert "Morquist" in hidden[2]["text"]
+    strict = by_id(disclosure.hide_personal_data(table(spark, texts), disclosure.Thresholds(texts=1)))
+    assert "Morquist" not in strict[2]["text"] and "water" in strict[2]["text"]
+
+
 def test_suffix_tree_equals_walking_down_the_contexts(spark, prose, monkeypatch):
     monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)  # so that other runs are joined
     learn = [*prose, *["lo ka mi tu mi ka"] * 9, *["lo ka lo tu"] * 5]
