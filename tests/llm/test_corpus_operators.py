@@ -205,6 +205,14 @@ def test_suffix_tree_equals_walking_down_the_contexts(spark, prose, monkeypatch)
         assert found[i]["n_tokens"] == found[i]["n_known"] == len(text)
 
 
+def test_suffix_tree_tests_contexts_of_rare_successors(spark):
+    filler = [f"some{i} other{i % 50} words{i % 7}" for i in range(300)]
+    pair, varied = ["ruby lantern"] * 6, [f"captain name{'abcdefghijklmnopqrstuvwxyz'[i]}" for i in range(20)]
+    model = suffix_tree.train(table(spark, [*filler, *pair, *varied]).select("text"))
+    found = by_id(suffix_tree.score(table(spark, [pair[0], varied[0]]), model))
+    assert all(found[i]["score"] > found[i]["frequency_score"] + 0.5 for i in (0, 1))
+
+
 def test_suffix_tree_without_training_texts(spark):
     nothing = spark.createDataFrame([], "text string")
     found = by_id(suffix_tree.score(table(spark, ["a b", None]), suffix_tree.train(nothing)))
