@@ -15,6 +15,7 @@ from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -191,6 +192,44 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None
     )
 
 
+def _shard_starts(blocks: DataFrame) -> dict[int, int]:
+    """Number of ids before each shard, one for each task that wrote the store."""
+    shards = (
+        blocks.groupBy("shard")
+        .agg(F.sum(F.octet_length("ids") / F.col("width")).cast("long").alias("n"))
+        .orderBy("shard")
+        .collect()
+    )
+    return dict(zip((r["shard"] for r in shards), accumulate((r["n"] for r in shards), initial=0)))
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The given documents of a store, as ``read_store`` returns them.
+
+    Only blocks that hold one of them are read, and only their own boundaries are decoded.
+    """
+    blocks = spark.read.parquet(path)
+    starts = _shard_starts(blocks)
+    wanted = pa.array(doc_ids, pa.int64())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shard, before, own, width, ids, boundaries = (c[row] for c in batch.columns)
+                ends, size, data = EliasFano.from_bytes(boundaries.as_py()), width.as_py(), ids.as_py()
+                at = np.flatnonzero(pc.is_in(own.values, wanted).to_numpy(zero_copy_only=False))
+                edges = [(ends.select(i - 1) if i else 0, ends.select(i)) for i in at.tolist()]
+                found = [np.frombuffer(data[a * size : b * size], f"<u{size}").astype("<u4").tobytes() for a, b in edges]
+                start = [starts[shard.as_py()] + before.as_py() + a for a, _ in edges]
+                columns = [own.values.take(pa.array(at)), pa.array(start, pa.int64()), pa.array(found, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+
+    held = F.arrays_overlap("doc_ids", F.array(*map(F.lit, doc_ids)).cast("array<bigint>"))
+    return blocks.filter(held).select("shard", "ids_before", "doc_ids", "width", "ids", "boundaries").mapInArrow(
+        find, "doc_id bigint, start bigint, ids binary"
+    )
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a store: (doc_id, start, ids).
 
@@ -198,14 +237,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     unsigned 32-bit integers.
     """
     blocks = spark.read.parquet(path)
-    # One row for each task that wrote the store.
-    shards = (
-        blocks.groupBy("shard")
-        .agg(F.sum(F.octet_length("ids") / F.col("width")).cast("long").alias("n"))
-        .orderBy("shard")
-        .collect()
-    )
-    starts = dict(zip((r["shard"] for r in shards), accumulate((r["n"] for r in shards), initial=0)))
+    starts = _shard_starts(blocks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

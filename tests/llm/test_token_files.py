@@ -46,6 +46,8 @@ def test_token_store_holds_what_the_tokenizer_gives(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert (found[i * 3]["start"], np.frombuffer(found[i * 3]["ids"], "<u4").tolist()) == (start, ids)
         start += len(ids)
+    some = {r["doc_id"]: r for r in token_store.read_documents(spark, path, [0, 15, 18, 999]).collect()}
+    assert some == {i: found[i] for i in (0, 15, 18)}
 
 
 def test_pieces_equal_sentencepiece_and_decode_to_the_text(spark):
