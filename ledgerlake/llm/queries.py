@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
+    byte_pairs,
     decontamination,
     disclosure,
     jaccard_join,
@@ -155,3 +156,15 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("frequency_score").alias("base_score"),
         "score",
     )
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text that they decode to."""
+    tokenizer = _tokenizer_file("byte_bpe_50k.json").read_text()
+    encoded = byte_pairs.encode_texts(_table(spark, tables_dir, "documents"), tokenizer)
+    return byte_pairs.decode_ids(encoded, tokenizer).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
