@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import settings
+from ledgerlake.functions.names import name_parts
 from ledgerlake.operators import cleaning
 from ledgerlake.sources import bronze, landing, storage
 
@@ -74,18 +74,6 @@ def silver_transform_file(spark: SparkSession, lines: DataFrame, file_name: str,
     )
 
 
-_NAME = re.compile(r"([^/]+)/transactions_(\d{4})_(\d{2})_(\d{2})_(\d{2})\.csv$")
-
-
-def name_parts(file_name: str) -> tuple[str, dt.datetime]:
-    """Feed folder and hour named by one landing file name."""
-    match = _NAME.search(file_name)
-    if match is None:
-        raise ValueError(f"not a landing file name: {file_name}")
-    feed, year, month, day, hour = match.groups()
-    return feed, dt.datetime(int(year), int(month), int(day), int(hour))
-
-
 def rerun_files(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str) -> DataFrame:
     """Rerun the cleaning job for the files listed in ``files`` (a ``file_name`` column).
 

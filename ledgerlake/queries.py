@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions.names import feed_of, file_hour
-from ledgerlake.operators import audits, cleaning, incremental, marts, quality, runs, scoring
-from ledgerlake.plans import gold, hourly, silver
+from ledgerlake.operators import audits, cleaning, dead_letters, history, incremental, marts, quality, reports, runs, scoring
+from ledgerlake.plans import gold, hourly, refresh, silver
 from ledgerlake.schemas import DAILY_FACT_COLUMNS, HOURLY_FACT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
 from ledgerlake.session import configure, new_work_dir
 from ledgerlake.sources import bronze, landing, storage
-from ledgerlake.streaming import ingest
+from ledgerlake.streaming import daily, ingest
 
 SILVER_OUTPUT = SILVER_COLUMNS + ("route",)
 BACKFILL_OUTPUT = SILVER_OUTPUT + ("year", "month", "day", "hour")
@@ -416,6 +416,13 @@ def lookback_refresh_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*DAILY_FACT_COLUMNS)
 
 
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Merge the landing files as they arrive, in ``runs`` runs; the Gold facts after the last one."""
+    root = new_work_dir(spark, "incremental_gold_refresh")
+    refresh.replay_arrivals(spark, _lines(spark, tables_dir), root, runs)
+    return refresh.read_facts(spark, root)
+
+
 # --- scheduler log ------------------------------------------------------------------
 
 def run_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,7 +470,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled hourly run applied to every listed landing file; one report row per file."""
+    """The scheduled hourly run for every expected landing file; one report row per file."""
     root = new_work_dir(spark, "hourly_batch_run")
     return hourly.hourly_batch_run(spark, _lines(spark, tables_dir), _files(spark, tables_dir), root)
 
@@ -496,6 +503,63 @@ def streaming_hourly_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_streaming_fact(spark, state).select(*HOURLY_FACT_COLUMNS)
 
 
+def streaming_late_fact_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landing copies and keep the daily customer fact current; the stored fact after the stream."""
+    configure(spark)
+    work = new_work_dir(spark, "streaming_late_fact_daily")
+    source, glob = _stream_source(tables_dir)
+    daily.streaming_daily_fact(spark, source, f"{work}/fact", f"{work}/_checkpoint", glob)
+    return daily.read_fact(spark, f"{work}/fact")
+
+
+# --- reports ------------------------------------------------------------------------
+
+def hourly_report_at_deadline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each hour's figures were at their 2-hour deadline."""
+    return reports.hourly_report_at_deadline(_lines(spark, tables_dir))
+
+
+def intraday_revenue_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's transactions and revenue so far, hour by hour, against the seven days before."""
+    return reports.intraday_revenue_pace(_silver(spark, tables_dir, ("amount", "event_time")))
+
+
+def executive_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily KPIs per region on an unbroken calendar, with trend columns."""
+    return reports.executive_kpi_trend(_silver(spark, tables_dir, ("region", "amount", "event_time")))
+
+
+def customer_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated periods of every customer in a region; stays of fewer than three days are noise."""
+    current = incremental.current_transactions(_records(spark, tables_dir)).where(F.col("route") == settings.ROUTE_SILVER)
+    return history.region_history(current, "customer_id", min_days=3).select(
+        "customer_id", "region", "first_event", "last_event", "valid_from", "valid_to", "is_current"
+    )
+
+
 def branch_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Region history of every branch (type-2 dimension), explaining branch-dimension conflicts."""
-    return _stored(spark, marts.branch_region_history(_silver(spark, tables_dir, ("branch_id", "region"))), "dim_branch_region_history")
+    """Every branch's stays in a region, one row each, explaining branch-dimension conflicts."""
+    silver_rows = _silver(spark, tables_dir, ("branch_id", "region"))
+    return _stored(spark, history.region_history(silver_rows, "branch_id", min_days=1), "dim_branch_region_history")
+
+
+# --- dead letters -------------------------------------------------------------------
+
+def dead_letter_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-lettered transactions that reached Silver in no file."""
+    return dead_letters.review_queue(_records(spark, tables_dir))
+
+
+def dead_letter_release(
+    spark: SparkSession, tables_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Release the reviewed dead letters of file hours in [start, end) into Silver; the executive KPIs they change."""
+    work = new_work_dir(spark, "dead_letter_release")
+    lines = _lines(spark, tables_dir)
+    storage.write_cleaned(silver.clean(lines), f"{work}/cleaned")
+    queue = spark.read.parquet(storage.write_table(dead_letters.review_queue(landing.typed_records(lines)), f"{work}/queue"))
+    bounds = (None if t is None else storage.wall_clock(t) for t in (start, end))
+    released = dead_letters.release(spark, f"{work}/cleaned", queue, dead_letters.accepted_hours(*bounds))
+    kpis = marts.fact_region_kpi_daily(storage.read_route(spark, f"{work}/cleaned", settings.ROUTE_SILVER))
+    path = storage.write_table(kpis, f"{work}/fct_executive_kpi_daily")
+    return dead_letters.restated_kpis(spark.read.parquet(path), released)

@@ -92,8 +92,8 @@ def csv_scan(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def landing_listing(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
     """Listing of landing objects below ``path`` (file_name, delivered_at, size_bytes).
 
-    Only file metadata is read. The binary file source skips zero-byte objects, so an
-    empty object shows up as a missing one here; a listing from the object store keeps it.
+    Only file metadata is read. The binary file source lists empty objects but returns no row for
+    them, so those alone are looked up in the file system.
     """
     found = (
         spark.read.format("binaryFile")
@@ -101,11 +101,20 @@ def landing_listing(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
         .option("recursiveFileLookup", "true")
         .load(path)
     )
-    return found.select(
+    listed = found.select(
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp").alias("delivered_at"),
         F.col("length").alias("size_bytes"),
     )
+    java_path, conf = spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()
+    names = {java_path(spark._jvm.java.net.URI(name)).toString() for name in found.inputFiles()}
+    names -= {r["file_name"] for r in listed.select("file_name").toLocalIterator()}
+    empty = []
+    for name in sorted(names):
+        status = java_path(name).getFileSystem(conf).getFileStatus(java_path(name))
+        empty.append((name, status.getModificationTime(), status.getLen()))
+    rest = spark.createDataFrame(empty, "file_name string, at bigint, size_bytes bigint")
+    return listed.unionByName(rest.select("file_name", F.timestamp_millis("at").alias("delivered_at"), "size_bytes"))
 
 
 def latest_copy_stamps(lines: DataFrame) -> DataFrame:

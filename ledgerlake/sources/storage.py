@@ -9,6 +9,7 @@ Silver table) and ``route=dlq`` (the dead-letter table), each partitioned by
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ledgerlake import settings
-from ledgerlake.functions.names import with_name_parts
+from ledgerlake.functions.names import name_parts
 from ledgerlake.schemas import PARTITION_COLUMNS, RAW_SCHEMA
 
 STORED_SCHEMA = T.StructType(
@@ -33,8 +34,6 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
-_STORED_TYPES = {f.name: f.dataType for f in STORED_SCHEMA.fields}
-
 _WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
 
@@ -48,28 +47,19 @@ def padded_partitions(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.lpad(F.col(c).cast("string"), w, "0") for c, w in _WIDTHS.items()})
 
 
-def _partition_markers(files: DataFrame) -> DataFrame:
-    """One row per file and route with only its partition set, so that the partition is always written."""
-    both = files.select("file_name").distinct().withColumn(
-        "route", F.explode(F.array(F.lit(settings.ROUTE_SILVER), F.lit(settings.ROUTE_DLQ)))
-    )
-    parts = with_name_parts(both).where(F.col("hour").isNotNull())
-    return parts.select(
-        *[c if c in parts.columns else F.lit(None).cast(t).alias(c) for c, t in _STORED_TYPES.items()], "route"
-    )
-
-
 def write_cleaned(cleaned: DataFrame, root: str, rerun: DataFrame | None = None) -> None:
     """Store routed rows under ``root``: Silver and dead letters in one pass.
 
     Dynamic partition overwrite: each written file-hour partition is replaced, every
     other partition is left as it was, so rerunning files is idempotent. ``rerun`` lists
-    the files (``file_name``) whose earlier rows must not survive: both of their
-    partitions are replaced even if a route has no rows now. Each of them then holds one
-    marker row without a transaction id, which ``read_route`` leaves out.
+    the files (``file_name``) whose earlier rows must not survive: where a file has no
+    rows of a route any more, its stored partition is replaced by an empty one.
     """
+    spark = cleaned.sparkSession
+    held = set()
     if rerun is not None:
-        cleaned = cleaned.select(*STORED_SCHEMA.fieldNames(), "route").unionByName(_partition_markers(rerun))
+        stored = read_cleaned(spark, root).join(rerun.select("file_name").distinct(), "file_name", "left_semi")
+        held = {(r["file_name"], r["route"]) for r in stored.select("file_name", "route").distinct().collect()}
     out = padded_partitions(cleaned.select(*STORED_SCHEMA.fieldNames(), "route"))
     # Rebalance groups each partition's rows into few files; adaptive execution splits a
     # partition that holds a large share of the rows instead of sending it to one task.
@@ -80,6 +70,13 @@ def write_cleaned(cleaned: DataFrame, root: str, rerun: DataFrame | None = None)
         .partitionBy("route", *PARTITION_COLUMNS)
         .parquet(root)
     )
+    if held:
+        files = spark.createDataFrame(sorted({(name,) for name, _ in held}), "file_name string")
+        now = cleaned.join(F.broadcast(files), "file_name", "left_semi").select("file_name", "route").distinct()
+        empty = spark.createDataFrame([], STORED_SCHEMA)
+        stale = held - {(r["file_name"], r["route"]) for r in now.collect()}
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(lambda leaf: hour_partition_overwrite(empty, root, leaf[1], *name_parts(leaf[0])), stale))
 
 
 def partition_path(root: str, route: str, feed: str, hour: dt.datetime) -> str:
@@ -125,7 +122,7 @@ def read_route(spark: SparkSession, root: str, route: str) -> DataFrame:
 
     A route no run has written rows to yet (say, no dead letters at all) reads as empty.
     """
-    return read_or_empty(spark, route_root(root, route), STORED_SCHEMA).where(F.col("transaction_id").isNotNull())
+    return read_or_empty(spark, route_root(root, route), STORED_SCHEMA)
 
 
 def read_cleaned(spark: SparkSession, root: str) -> DataFrame:
