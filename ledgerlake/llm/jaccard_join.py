@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import hash_filter
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.words import SPACED_WORDS, constants, hash_words, mix64, shingles
+from ledgerlake.llm.words import SPACED_WORDS, constants, hash_words, mix64, shingles, text_ranges
 from ledgerlake.session import new_work_dir
 
 U64 = np.uint64
@@ -45,8 +45,12 @@ WEAK_SUBSET_COST = 10.0
 # Counters of the n-gram frequency sketch, and how far above the mean load a common one lies.
 SKETCH_BITS = 22
 COMMON = 32
-# Sets compared in one task at a time.
+# Sets compared in one task at a time, and rows of their matrix.
 CELL_SETS = 2000
+STRIP = 256
+# Bytes of text hashed at a time, and index entries emitted.
+GROUP_BYTES = 1 << 22
+ENTRIES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -138,9 +142,10 @@ def _band_entries(grams: np.ndarray, common: np.ndarray, plan: Layout, band: int
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """The set of each text as sorted distinct hashes."""
-    grams, offsets = shingles(hash_words(texts, SPACED_WORDS), words)
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        yield np.unique(grams[a:b])
+    for low, high in text_ranges(texts, GROUP_BYTES):
+        grams, offsets = shingles(hash_words(texts.slice(low, high - low), SPACED_WORDS), words)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            yield np.unique(grams[a:b])
 
 
 def _set_hash(grams: np.ndarray) -> int:
@@ -181,35 +186,59 @@ def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _index(docs: DataFrame, similarity: Similarity, path: str) -> DataFrame:
-    """Store (doc_id, size, set, entries) for every row; ``entries`` once for each set and task at least."""
-    common = _common_grams(docs, similarity.words)
+    """Store (doc_id, size, set) for every row, ``set`` being the identity of its set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            sizes, names, entries = [], [], []
-            for grams in _sets(batch.column(1), similarity.words):
-                sizes.append(len(grams))
-                names.append(_set_hash(grams) if len(grams) else None)
-                if len(grams) and names[-1] not in seen:
-                    seen.add(names[-1])
-                    slots = (grams >> U64(64 - SKETCH_BITS)).astype(np.int64)
-                    is_common = (common[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-                    entries.append(signatures(grams, is_common, similarity.percent).view(np.int64))
-                else:
-                    entries.append(None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(entries, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "set", "entries"])
+            found = [(len(grams), _set_hash(grams) if len(grams) else None) for grams in _sets(batch.column(1), similarity.words)]
+            columns = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "size", "set"])
 
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        read, "doc_id bigint, size bigint, set bigint, entries array<bigint>"
+        read, "doc_id bigint, size bigint, set bigint"
     ).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def _clusters(index: DataFrame) -> DataFrame:
+def _entries(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Index entries of all sets: (entry, set), those of a set once for each task at least."""
+    common = _common_grams(docs, similarity.words)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        names: list[int] = []
+        entries: list[np.ndarray] = []
+
+        def emit() -> pa.RecordBatch:
+            owners = np.repeat(np.array(names, np.int64), [len(e) for e in entries])
+            batch = pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(owners)], ["entry", "set"])
+            names.clear()
+            entries.clear()
+            return batch
+
+        waiting = 0
+        for batch in batches:
+            for grams in _sets(batch.column(0), similarity.words):
+                name = _set_hash(grams) if len(grams) else None
+                if name is None or name in seen:
+                    continue
+                seen.add(name)
+                slots = (grams >> U64(64 - SKETCH_BITS)).astype(np.int64)
+                is_common = (common[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+                names.append(name)
+                entries.append(signatures(grams, is_common, similarity.percent))
+                waiting += len(entries[-1])
+                if waiting >= ENTRIES:
+                    yield emit()
+                    waiting = 0
+        if entries:
+            yield emit()
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(read, "entry bigint, set bigint")
+
+
+def _clusters(entries: DataFrame) -> DataFrame:
     """Sets connected by shared index entries: (node, component)."""
-    entries = index.select(F.explode("entries").alias("entry"), "set")
     before = F.lag("set").over(Window.partitionBy("entry").orderBy("set"))
     chained = entries.select("set", before.alias("before")).filter("before is not null and before != set")
     return connected_components(chained.select(F.col("before").alias("a"), F.col("set").alias("b")))
@@ -232,8 +261,10 @@ def _compare(grams: list[np.ndarray], other: np.ndarray, percent: int) -> np.nda
         member = np.zeros((len(grams), min(width, int(column[-1]) + 1 - start)), np.float32)
         member[owner[low:high], column[low:high] - start] = 1
         both += member @ member.T
-    both = both.astype(np.int64)
-    similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    similar = np.zeros(both.shape, bool)
+    for start in range(0, len(grams), STRIP):
+        strip = both[start : start + STRIP].astype(np.int64)
+        similar[start : start + STRIP] = 100 * strip >= percent * (sizes[start : start + STRIP, None] + sizes[None, :] - strip)
     np.fill_diagonal(similar, False)
     if other.any() and not other.all():
         similar &= other[:, None] != other[None, :]
@@ -281,10 +312,12 @@ def _verify(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Data
         column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
         grams = [column[i].values.to_numpy() for i in first.tolist()]
         similar = _compare(grams, block[first] == key[1].as_py(), similarity.percent)
-        links = similar @ copies[first]
+        strips = [slice(i, i + STRIP) for i in range(0, len(names), STRIP)]
+        links = np.concatenate([similar[strip] @ copies[first] for strip in strips])
         partner = np.arange(len(names))
         while True:  # names are sorted, so the smallest index is the smallest set
-            least = np.minimum(partner, np.where(similar, partner[None, :], len(names)).min(axis=1))
+            nearest = [np.where(similar[strip], partner[None, :], len(names)).min(axis=1) for strip in strips]
+            least = np.minimum(partner, np.concatenate(nearest))
             least = least[least]
             if (least == partner).all():
                 break
@@ -310,7 +343,7 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     path = new_work_dir(spark, "jaccard-join")
     index = _index(docs, similarity, f"{path}/index")
     classes = index.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    clusters = _clusters(index).withColumnsRenamed({"node": "set", "component": "cluster"})
+    clusters = _clusters(_entries(docs, similarity)).withColumnsRenamed({"node": "set", "component": "cluster"})
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CELL_SETS).alias("blocks"))
     clusters.join(sizes, "cluster").join(classes, "set").write.parquet(f"{path}/members")
     _verify(docs, spark.read.parquet(f"{path}/members"), similarity).write.parquet(f"{path}/links")

@@ -7,6 +7,7 @@ character is 0x80 or higher, byte rules that treat all of those alike are rules
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +74,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
+def text_ranges(texts: pa.Array, size: int = 1 << 23) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive texts with about ``size`` bytes each; a longer text has one of its own."""
+    offsets, start = utf8(texts)[1], 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        yield start, end
+        start = end
+
+
 @dataclass
 class Words:
     """Words of a batch of texts, in order; text i has words ``first[i]`` to ``first[i + 1]``."""
