@@ -63,19 +63,25 @@ def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots, text
 
 
-def train(labelled: DataFrame, per_label: int = TEXTS_PER_LABEL, settings: ftrl.Settings = ftrl.Settings(alpha=10.0, l1=1e-3, l2=1e-5)) -> QualityModel:
-    """Fit a model on ``labelled`` (key, text, label), label being 0 or 1.
-
-    About ``per_label`` texts of each label, chosen by a hash of ``key``, go to the driver. Rows with a
-    null label are left out. Without labelled rows every text scores one half.
+def train(
+    docs: DataFrame, labels: DataFrame, per_label: int = TEXTS_PER_LABEL,
+    settings: ftrl.Settings = ftrl.Settings(alpha=10.0, l1=1e-3, l2=1e-5),
+) -> QualityModel:
+    """Fit a model on ``docs`` (doc_id, text) and their ``labels`` (doc_id, label), label being 0 or 1.
+
+    The ids of about ``per_label`` texts of each label are chosen by their hash, and only those texts are
+    gathered. Rows with another label or without a text row are left out. Without labelled rows every text scores
+    one half.
     """
-    labelled = labelled.filter("label in (0, 1)")
+    labelled = labels.select("doc_id", "label").filter("label in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not counts:
         return QualityModel(np.zeros(1 << SLOT_BITS, np.float32), 0.0)
     chance = F.create_map(*(F.lit(x) for label, c in counts.items() for x in (label, min(1.0, per_label / c))))
-    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.filter(draw < chance[F.col("label")]).orderBy(F.xxhash64("key"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    # A few thousand ids, whatever the number of labels.
+    chosen = labelled.filter(draw < chance[F.col("label")])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

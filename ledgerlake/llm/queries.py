@@ -111,8 +111,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document as the labels mark it, learnt from four fifths of the labelled ones."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    labelled = docs.select("doc_id", "text").filter(_fold(5) != 0).join(labels, "doc_id")
-    model = quality_model.train(labelled.withColumnRenamed("doc_id", "key"))
+    model = quality_model.train(docs, labels.filter(_fold(5) != 0))
     return quality_model.score(docs, model).select(
         "doc_id",
         (_fold(5) == 0).alias("held_out"),
@@ -125,7 +124,7 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to the same text."""
     model = _tokenizer_file("piece_bpe_32k.model").read_bytes()
     encoded = piece_model.encode_pieces(_table(spark, tables_dir, "documents"), model)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "lossless")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "lossless", "differing")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
