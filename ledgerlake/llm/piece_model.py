@@ -130,8 +130,8 @@ class PieceModel:
 class PieceEncoder(WordwiseEncoder):
     """Encodes and decodes with the rebuilt model, and holds every result against sentencepiece.
 
-    Each distinct word is compared once. Where the two differ (BPE models can break ties between
-    merges in another order), sentencepiece's ids count. ``corrected`` is the number of such words.
+    The ids are those of the rebuilt model. Each distinct word is compared once, and ``differing`` counts those
+    on which sentencepiece disagrees (BPE models can break ties between merges in another order).
     """
 
     def __init__(self, data: bytes):
@@ -140,20 +140,21 @@ class PieceEncoder(WordwiseEncoder):
         self._alone = model.words_stand_alone() and model.add_dummy_prefix
         self._unusual = re.compile(rf"^\s| \s|\s$|{MARK}")
         self._reference = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.corrected = 0
+        self.differing = 0
 
-    def _checked(self, texts: list[str], found: list[np.ndarray]) -> list[np.ndarray]:
-        right = [np.array(ids, self.dtype) for ids in self._reference.encode(texts, num_threads=1)]
-        self.corrected += sum(not np.array_equal(a, b) for a, b in zip(found, right))
-        return right
+    def _compare(self, texts: list[str], found: list[np.ndarray]) -> None:
+        expected = self._reference.encode(texts, num_threads=1)
+        self.differing += sum(a.tolist() != b for a, b in zip(found, expected))
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return self._checked(texts, super()._whole(texts))
+        found = super()._whole(texts)
+        self._compare(texts, found)
+        return found
 
     def _new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, starts = super()._new_words(words)
-        right = self._checked(words, np.split(ids, starts[1:]))
-        return np.concatenate(right), np.cumsum([0, *map(len, right[:-1])])
+        self._compare(words, np.split(ids, starts[1:]))
+        return ids, starts
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return super().encode(texts) if self._alone else self._whole(texts)
@@ -176,10 +177,11 @@ def _encoder(model: bytes, threads: int) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
-    """Piece ids of every text: (doc_id, ids, lossless), one row per input row.
+    """Piece ids of every text: (doc_id, ids, lossless, differing), one row per input row, repeated ones too.
 
     ``model`` is the content of a ``.model`` file. ``lossless`` says whether decoding the ids gives
-    the text back exactly. Null and empty texts have no ids; only an empty one is lossless. Strings
+    the text back exactly. The sum of ``differing`` is the number of words and texts on which the sentencepiece
+    library disagrees with the rebuilt model; a group's first row carries its share. Null and empty texts have no ids; only an empty one is lossless. Strings
     of control pieces count as ordinary text. Other columns are ignored.
     """
 
@@ -188,17 +190,21 @@ def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
         for batch in batches:
             given = batch.column(1).to_pylist()
             for low, high in text_groups([t or "" for t in given]):
+                before = encoder.differing
                 ids = encoder.encode([t or "" for t in given[low:high]])
+                differing = np.zeros(high - low, np.int64)
+                differing[0] = encoder.differing - before
                 same = [a == b for a, b in zip(given[low:high], encoder.decode(ids))]
                 edges = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(low, high - low), lists, pa.array(same)], ["doc_id", "ids", "lossless"]
+                    [batch.column(0).slice(low, high - low), lists, pa.array(same), pa.array(differing)],
+                    ["doc_id", "ids", "lossless", "differing"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, lossless boolean"
+        encode, f"doc_id {kind}, ids array<int>, lossless boolean, differing bigint"
     )
 
 

@@ -46,15 +46,13 @@ class WordwiseEncoder:
 
     Such a tokenizer splits a text before every space that a word follows, and encodes the parts
     on their own. Texts with other white space next to a space are encoded whole. Strings of
-    special tokens count as ordinary text.
+    special tokens become those tokens, as is the library's default.
     """
 
     def __init__(self, tokenizer: Tokenizer, words: Tokenizer | None = None, mark: str = "Ġ"):
         """``words`` encodes words that follow a space, where that needs other settings than whole
         texts; ``mark`` stands for the space in its tokens."""
         self._tokenizer, self._word_tokenizer = tokenizer, words or tokenizer
-        for one in (self._tokenizer, self._word_tokenizer):
-            one.encode_special_tokens = True
         self._unusual = _UNUSUAL_SPACE
         size = tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")

@@ -170,7 +170,7 @@ def test_a_name_far_from_a_rare_phone_number_is_hidden(spark):
 def test_suffix_tree_equals_walking_down_the_contexts(spark, prose, monkeypatch):
     monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)  # so that other runs are joined
     learn = [*prose, *["lo ka mi tu mi ka"] * 9, *["lo ka lo tu"] * 5]
-    rules = suffix_tree.TreeSettings(depth=2, min_count=3, min_gain=2.0)
+    rules = suffix_tree.TreeSettings(depth=2, min_gain=2.0)
     found = by_id(suffix_tree.score(table(spark, learn), suffix_tree.train(table(spark, learn).select("text"), rules)))
 
     texts = [[*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split(), "\n"] for t in learn]
@@ -178,7 +178,7 @@ def test_suffix_tree_equals_walking_down_the_contexts(spark, prose, monkeypatch)
     tokens, types = sum(map(len, texts)), sum(len(run) == 1 for run in times)
     after = collections.defaultdict(dict)
     for run, n in times.items():
-        if len(run) > 1 and n >= 3:
+        if len(run) > 1:
             after[run[:-1]][run[-1]] = n
     left = {}
 
@@ -230,5 +230,5 @@ def test_classifiers_on_held_out_texts(spark):
     found = by_id(language_id.predict(held, language_id.train(learn)))
     assert all(found[i]["lang"] == ["en", "de"][i % 2] for i in range(200, 300))
     assert found[300]["lang"] == found[301]["lang"] == "und"
-    scores = by_id(quality_model.score(held, quality_model.train(learn)))
+    scores = by_id(quality_model.score(held, quality_model.train(learn, learn)))
     assert all((scores[i]["probability"] > 0.5) == bool(i % 2) for i in range(200, 300))

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from ledgerlake.llm import piece_model, token_store
 from ledgerlake.llm.elias_fano import EliasFano
 
-TEXTS = ["Hello  world", None, "", " a\n b", "it's 5 o'clock é 中 😀", "word " * 3000, "tab\tand\n\nlines", "▁ mark", "<s> </s> <|endoftext|>"]
+TEXTS = ["Hello  world", None, "", " a\n b", "it's 5 o'clock é 中 😀", "word " * 3000, "tab\tand\n\nlines", "▁ mark", "<s> </s> <|endoftext|>", "x<|endoftext|>y <|endoftext|> z"]
 
 
 def file(name):
@@ -36,7 +36,6 @@ def test_elias_fano_is_small_and_rejects_unsorted_values():
 
 def test_token_store_holds_what_the_tokenizer_gives(spark):
     tokenizer = Tokenizer.from_file(str(file("byte_bpe_50k.json")))
-    tokenizer.encode_special_tokens = True
     docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").repartition(4)
     path = tempfile.mkdtemp() + "/store"
     token_store.write_store(docs, path, file("byte_bpe_50k.json").read_text(), end_id=2)
