@@ -36,7 +36,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document: (doc_id, ids, lossless)."""
+    """SentencePiece ids of every document: (doc_id, ids, lossless, differing)."""
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     return piece_model.encode_pieces(docs, model)
 
