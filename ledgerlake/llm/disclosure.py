@@ -226,12 +226,17 @@ def hide_spans(text: Column, spans: Column, removed: Column) -> Column:
 def hide_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """``docs`` with personal data and revealing words hidden in ``text``; all else stays as it is.
 
-    Rows are matched to their spans by doc_id, which must be unique. Texts without spans are unchanged.
+    What is hidden depends on the text alone, so rows are matched to their spans by its digest: null and repeated
+    ids don't matter, and equal rows stay as many as they are. Texts without spans are unchanged.
     """
-    found = find_personal_data(docs, thresholds).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_found_id"), F.struct("spans", "removed").alias("_found")
+    by_text = docs.select(F.md5(F.col("text").cast("string")).alias("doc_id"), "text")
+    found = (
+        find_personal_data(by_text, thresholds)
+        .filter(F.size("spans") > 0)
+        .groupBy(F.col("doc_id").alias("_text"))
+        .agg(F.first(F.struct("spans", "removed")).alias("_found"))
     )
-    joined = docs.join(found, docs["doc_id"] == found["_found_id"], "left")
+    joined = docs.join(found, F.md5(docs["text"].cast("string")) == found["_text"], "left")
     text = F.when(
         found["_found"].isNotNull(), hide_spans(docs["text"], found["_found"]["spans"], found["_found"]["removed"])
     ).otherwise(docs["text"])

@@ -153,6 +153,14 @@ def test_personal_data_and_the_name_beside_it(spark):
     assert kinds == ["phone", "card", "ip"]
 
 
+def test_hiding_keeps_rows_with_null_and_repeated_ids(spark):
+    # The addresses are made up for the test.
+    rows = [(None, "to a@x.org"), (None, "to b@x.org now"), (1, "to a@x.org"), (1, "to a@x.org"), (1, "plain"), (2, None)]
+    found = disclosure.hide_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(r[0], r[1] and r[1].replace("a@x.org", "[EMAIL]").replace("b@x.org", "[EMAIL]")) for r in rows]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_a_name_far_from_a_rare_phone_number_is_hidden(spark):
     # People and numbers are made up for the test.
     letter = "Dear Zelvanor, about water {}" + " and water" * 100 + " call +1 (555) 123-4567"
