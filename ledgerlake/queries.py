@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake import settings
 from ledgerlake.functions.names import feed_of, file_hour
-from ledgerlake.operators import audits, cleaning, dead_letters, history, incremental, marts, quality, reports, runs, scoring
-from ledgerlake.plans import gold, hourly, refresh, silver
+from ledgerlake.operators import (
+    audits, cleaning, dead_letters, history, incremental, lookback, marts, quality, regions, reports, retries, runs, scoring, trail,
+)
+from ledgerlake.plans import corrections, gold, hourly, refresh, silver
 from ledgerlake.schemas import DAILY_FACT_COLUMNS, HOURLY_FACT_COLUMNS, RAW_COLUMNS, REQUIRED_COLUMNS, SILVER_COLUMNS
 from ledgerlake.session import configure, new_work_dir
 from ledgerlake.sources import bronze, landing, storage
@@ -469,6 +471,18 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*SILVER_OUTPUT)
 
 
+def corrected_file_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean files again that were corrected after their last cleaning; what changed in each.
+
+    The stored state before it holds every cleaned file as of the copy that its cleaning used.
+    """
+    lines, task_runs = _lines(spark, tables_dir), _task_runs(spark, tables_dir)
+    root = f"{new_work_dir(spark, 'corrected_file_rerun')}/cleaned"
+    used = corrections.cleaned_copies(lines, task_runs).select("file_name", F.col("used_delivered_at").alias("delivered_at"))
+    storage.write_cleaned(silver.clean(lines.join(used, ["file_name", "delivered_at"], "left_semi")), root)
+    return corrections.rerun_corrected_files(spark, lines, task_runs, root)
+
+
 def hourly_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled hourly run for every expected landing file; one report row per file."""
     root = new_work_dir(spark, "hourly_batch_run")
@@ -529,6 +543,22 @@ def executive_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.executive_kpi_trend(_silver(spark, tables_dir, ("region", "amount", "event_time")))
 
 
+def missing_region_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional KPIs in which transactions without a region count for their branch's."""
+    return regions.repaired_region_kpis(_silver(spark, tables_dir, ("branch_id", "region", "amount", "event_time")))
+
+
+def lookback_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each lookback of the hourly fact would miss, and whether it catches 99% of late records."""
+    copies = landing.latest_copy_stamps(_lines(spark, tables_dir))
+    return lookback.lookback_coverage(_silver(spark, tables_dir, ("amount", "event_time")), copies)
+
+
+def transaction_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every record of every transaction delivered, and whether Gold counts it."""
+    return trail.transaction_trail(_lines(spark, tables_dir))
+
+
 def customer_region_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated periods of every customer in a region; stays of fewer than three days are noise."""
     current = incremental.current_transactions(_records(spark, tables_dir)).where(F.col("route") == settings.ROUTE_SILVER)
@@ -550,6 +580,12 @@ def dead_letter_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dead_letters.review_queue(_records(spark, tables_dir))
 
 
+def slow_retry_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store current transactions without the harm of slow retries; the transactions that this brought back."""
+    current = _stored(spark, retries.recovered_current(_records(spark, tables_dir)), "transactions_recovered")
+    return retries.recovered_transactions(current)
+
+
 def dead_letter_release(
     spark: SparkSession, tables_dir: str, start: dt.datetime | None = None, end: dt.datetime | None = None
 ) -> DataFrame:
