@@ -1,6 +1,6 @@
 """Language of texts: multinomial logistic regression on TF-IDF weighted character n-grams.
 
-N-grams of one to three UTF-8 bytes, A-Z in lower case, are hashed into a fixed number of
+N-grams of one to three characters, A-Z in lower case, are hashed into a fixed number of
 slots. Document frequencies are counted over all training texts. The weights are fitted on a
 bounded sample of them with FTRL and elastic-net penalties, which leave most weights at zero, and
 a temperature fitted on a held-back part of the sample turns scores into probabilities.
@@ -48,19 +48,34 @@ def _groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def _slots(raw: np.ndarray, order: int) -> np.ndarray:
-    """Slot of the n-gram that starts at every byte; the last ``order - 1`` have none."""
-    codes = _LOWER[raw]
-    key = codes[: len(codes) - order + 1].copy()
+def _characters(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every character of UTF-8 text, made of its bytes, and how many characters start before each byte."""
+    first = raw & 0xC0 != 0x80
+    at = np.flatnonzero(first)
+    codes, whole = _LOWER[raw[at]], np.ones(len(at), bool)
+    padded = np.concatenate([raw, np.zeros(3, np.uint8)])
+    for k in (1, 2, 3):
+        byte = padded[at + k]
+        whole &= byte & 0xC0 == 0x80
+        if not whole.any():
+            break
+        codes = np.where(whole, codes << np.uint32(8) | byte, codes)
+    return codes, np.concatenate([[0], np.cumsum(first)])
+
+
+def _slots(codes: np.ndarray, order: int) -> np.ndarray:
+    """Slot of the n-gram that starts at every character; the last ``order - 1`` have none."""
+    key = codes[: len(codes) - order + 1] + np.uint32(order)
     for k in range(1, order):
-        key = key << np.uint32(8) | codes[k : len(codes) - order + 1 + k]
-    key = (key + np.uint32(order)) * np.uint32(0x9E3779B1)
+        key = key * np.uint32(0x01000193) + codes[k : len(codes) - order + 1 + k]
+    key = (key ^ key >> np.uint32(16)) * np.uint32(0x9E3779B1)
     return (key ^ key >> np.uint32(15)) * np.uint32(0x85EBCA77) >> np.uint32(32 - SLOT_BITS)
 
 
 def text_slots(text: np.ndarray) -> np.ndarray:
-    """Slots of all n-grams of one text."""
-    return np.concatenate([_slots(text, order) for order in ORDERS if len(text) >= order] or [np.zeros(0, np.uint32)])
+    """Slots of all n-grams of one text, given as UTF-8."""
+    codes = _characters(text)[0]
+    return np.concatenate([_slots(codes, order) for order in ORDERS if len(codes) >= order] or [np.zeros(0, np.uint32)])
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -84,16 +99,24 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     return total[:-1], int(total[-1])
 
 
-def _features(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at, n = np.unique(text_slots(np.frombuffer(text.encode(), np.uint8)), return_counts=True)
-    return at, n / max(1, n.sum()) * idf[at]
+def _counted(texts: DataFrame) -> pa.Table:
+    """Slots and their counts of every text of ``texts`` (text, lang): (lang, slots, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw, offsets = utf8(batch.column(0))
+            counted = [np.unique(text_slots(raw[a:b]), return_counts=True) for a, b in zip(offsets[:-1], offsets[1:])]
+            lists = (pa.array([c[i].astype(np.int32) for c in counted], pa.list_(pa.int32())) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(1), *lists], ["lang", "slots", "n"])
+
+    return texts.mapInArrow(count, "lang string, slots array<int>, n array<int>").toArrow()
 
 
 def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, settings: ftrl.Settings = ftrl.Settings(alpha=20.0, l1=1e-4, l2=1e-5)) -> LanguageModel:
     """Fit a model on ``labelled`` (key, text, lang). Rows with a null text or language are left out.
 
-    Document frequencies cover all rows. About ``per_language`` texts of each language, chosen by a
-    hash of ``key``, go to the driver; a fifth of them only sets the temperature. Without any
+    Document frequencies cover all rows. About ``per_language`` texts of each language are chosen by a hash of
+    ``key``, and their n-gram counts go to the driver; a fifth of them only sets the temperature. Without any
     labelled row the model knows no language.
     """
     labelled = labelled.filter("text is not null and lang is not null")
@@ -104,10 +127,11 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, settings:
     idf = np.log((1 + n) / (1 + frequency)) + 1
     chance = F.create_map(*(F.lit(x) for lang, c in counts.items() for x in (lang, min(1.0, per_language / c))))
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.filter(draw < chance[F.col("lang")]).orderBy(F.xxhash64("key")).select("text", "lang").toPandas()
+    sample = _counted(labelled.filter(draw < chance[F.col("lang")]).orderBy(F.xxhash64("key")).select("text", "lang"))
     languages = tuple(counts)
-    labels = sample["lang"].map(languages.index).to_numpy()
-    rows = [_features(t, idf) for t in sample["text"]]
+    labels = np.array([languages.index(lang) for lang in sample.column("lang").to_pylist()], int)
+    lists = ((at.values.to_numpy(), n.values.to_numpy()) for at, n in zip(sample.column("slots"), sample.column("n")))
+    rows = [(at, n / max(1, n.sum()) * idf[at]) for at, n in lists]
     held = np.arange(len(rows)) % 5 == 0
     weights = ftrl.train([r for r, h in zip(rows, held) if not h], labels[~held], len(languages), len(idf), settings)
     scores = np.array([values @ weights[at] for (at, values), h in zip(rows, held) if h]).reshape(-1, len(languages))
@@ -125,10 +149,12 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             raw, offsets = utf8(batch.column(1))
-            sizes = np.diff(offsets)
+            sizes = np.zeros(len(offsets) - 1, np.int64)
             total = np.zeros((len(sizes), len(model.languages)))
             for low, high in _groups(offsets):
-                part, edges = raw[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
+                part, before = _characters(raw[offsets[low] : offsets[high]])
+                edges = before[offsets[low : high + 1] - offsets[low]]
+                sizes[low:high] = np.diff(edges)
                 for order in ORDERS:
                     if len(part) < order:
                         continue
