@@ -124,6 +124,27 @@ def _pairs(found: DataFrame, key: str) -> DataFrame:
     return found.select(key, "words", F.explode("entities").alias("entity")).select(key, "entity", F.explode("words").alias("word"))
 
 
+def _in_groups(found: DataFrame, texts: int) -> DataFrame:
+    """``found`` (row, text_hash, entities, words) with groups of entities in place of single ones.
+
+    Entities that occur in the same rows, such as the addresses of one mailing list, have the same revealing words. They
+    form a group, known by a digest of its rows. An entity that fewer than ``texts`` different texts have can't have a
+    revealing word, and most are of that kind. So few groups are left to meet all words of a text.
+    """
+    entities = found.select("row", "text_hash", F.explode("entities").alias("entity"))
+    marks = {"a": F.xxhash64("row"), "b": F.xxhash64("row", F.lit(1))}
+    groups = (
+        entities.groupBy("entity", "text_hash")
+        .agg(*(F.bit_xor(mark).alias(c) for c, mark in marks.items()))
+        .groupBy("entity")
+        .agg(F.count("*").alias("texts"), *(F.bit_xor(c).alias(c) for c in marks))
+        .filter(F.col("texts") >= texts)
+        .select("entity", F.xxhash64("a", "b").alias("group"))
+    )
+    kept = entities.join(groups, "entity").groupBy("row").agg(F.collect_set("group").alias("entities"))
+    return found.drop("entities").join(kept, "row")
+
+
 def revealing_words(docs: DataFrame, found: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Words that reveal an entity: (entity, word, share).
 
@@ -164,13 +185,16 @@ def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     docs.select("doc_id", find_entities(F.col("text")).alias("found"), "text").select(
         "doc_id",
+        F.monotonically_increasing_id().alias("row"),
         F.transform("found", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(SPANS_TYPE).alias("spans"),
         F.array_distinct(F.transform("found", lambda s: F.xxhash64(s["kind"], F.lower(s["value"])))).alias("entities"),
         F.xxhash64("text").alias("text_hash"),
         F.when(F.size("found") > 0, _words(F.col("text"))).alias("words"),
-    ).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    with_entities = found.filter(F.size("entities") > 0)
+    ).write.parquet(f"{path}/found")
+    found = docs.sparkSession.read.parquet(f"{path}/found")
+    entities = found.filter(F.size("entities") > 0).select("row", "doc_id", "text_hash", "entities", "words")
+    _in_groups(entities, thresholds.texts).write.parquet(f"{path}/groups")
+    with_entities = docs.sparkSession.read.parquet(f"{path}/groups")
     revealing = revealing_words(docs, with_entities, thresholds)
     hidden = (
         _pairs(with_entities, "doc_id")
@@ -207,8 +231,7 @@ def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -
 def hide_spans(text: Column, spans: Column, removed: Column) -> Column:
     """``text`` with every span replaced by its kind in capitals, such as ``[EMAIL]``, and removed words left out."""
 
-    def piece(s: Column, i: Column) -> Column:
-        reached = F.coalesce(F.array_max(F.transform(F.slice(spans, F.lit(1), i), lambda b: b["end"])), F.lit(0))
+    def piece(s: Column, reached: Column) -> Column:
         value = F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
         label = F.when((s["kind"] == TERM) & F.array_contains(removed, value), "").otherwise(
             F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
@@ -218,8 +241,11 @@ def hide_spans(text: Column, spans: Column, removed: Column) -> Column:
             F.when(s["end"] > reached, label).otherwise(""),
         )
 
+    # Spans of different kinds may overlap, so each begins where the earlier ones have reached.
+    reached = totals_before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    pieces = let(reached, lambda ends: F.transform(spans, lambda s, i: piece(s, F.get(ends, i))))
     last = F.array_max(F.transform(spans, lambda s: s["end"]))
-    hidden = F.concat(F.array_join(F.transform(spans, piece), ""), F.substring(text, last + 1, F.length(text)))
+    hidden = F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, F.length(text)))
     return F.when(F.size(spans) > 0, hidden).otherwise(text)
 
 

@@ -240,3 +240,21 @@ def test_classifiers_on_held_out_texts(spark):
     assert found[300]["lang"] == found[301]["lang"] == "und"
     scores = by_id(quality_model.score(held, quality_model.train(learn, learn)))
     assert all((scores[i]["probability"] > 0.5) == bool(i % 2) for i in range(200, 300))
+
+
+def test_lists_of_shared_addresses(spark):
+    # The name and all addresses are made up for the test.
+    many = " ".join(f"user{i}@site.org" for i in range(300))
+    texts = [f"water {i} {many} Zelvanor +1 (555) 123-4567" for i in "ab"] + [f"water and user {i}" for i in range(40)]
+    hidden = by_id(disclosure.hide_personal_data(table(spark, texts)))
+    for i in (0, 1):
+        assert hidden[i]["text"] == f"water {'ab'[i]} " + "[EMAIL] " * 300 + " [PHONE]"
+    assert all(hidden[i]["text"] == texts[i] for i in range(2, 42))
+
+
+def test_characters_of_any_length():
+    text = "Azé中\U0001f600Ж"
+    codes, before = language_id._characters(np.frombuffer(text.encode(), np.uint8))
+    assert codes.tolist() == [int.from_bytes(c.encode(), "big") for c in text.replace("A", "a")]
+    assert before.tolist() == [len(text.encode()[:i].decode(errors="ignore")) + (i not in (0, 1, 2, 4, 7, 11, 13)) for i in range(14)]
+    assert len(language_id.text_slots(np.frombuffer(text.encode(), np.uint8))) == 6 + 5 + 4
