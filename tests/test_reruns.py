@@ -12,6 +12,7 @@ from ledgerlake.session import new_work_dir
 from ledgerlake.sources import landing, storage
 
 from tests.edge_data import DELIVERED_10, DELIVERED_11, HOUR_10, HOUR_11, LINES_10, LINES_11, copy_rows, landing_frame
+from tests.landing_rows import copy, file_of, landing as landing_copies, record
 
 
 def _rerun_listed(spark, lines, root):
@@ -96,3 +97,20 @@ def test_newest_published_version_is_read(spark):
         versions.append(gold.published_version(spark, root))
     assert versions[0] != versions[1]
     assert str(spark.read.parquet(f"{versions[1]}/dim_branches").selectExpr("string(updated_at)").first()[0]) == "2024-01-15 12:00:00"
+
+
+def test_feeds_share_the_partitions_of_an_hour(spark, tmp_path):
+    """Made-up rows: three feeds, of which one is stored again with its late row in time, and one without rows."""
+    root, late = str(tmp_path / "cleaned"), "15:00:00"
+    names = [file_of(15, feed) for feed in (1, 2, 3)]
+    lines = landing_copies(spark, *(copy(name, "16:00:00", record(i), record(i + 10, received=late)) for i, name in enumerate(names)))
+    storage.write_cleaned(silver.clean(lines), root, by_feed=False)
+    assert sorted(p.name for p in tmp_path.rglob("hour=*")) == ["hour=15"] * 2
+    state = lambda: sorted((r["file_name"], r["transaction_id"], r["route"]) for r in storage.read_cleaned(spark, root).collect())
+    again = landing_copies(spark, copy(names[0], "17:00:00", record(0), record(10)), copy(names[1], "17:00:00"))
+    for _ in range(2):
+        silver.rerun_files(spark, again, again.select("file_name"), root, by_feed=False)
+        assert state() == [(names[0], 0, "silver"), (names[0], 10, "silver"), (names[2], 2, "silver"), (names[2], 12, "dlq")]
+    last = landing_copies(spark, copy(names[2], "18:00:00"))
+    silver.rerun_files(spark, last, last.select("file_name"), root, by_feed=False)
+    assert state() == [(names[0], 0, "silver"), (names[0], 10, "silver")]
