@@ -43,6 +43,9 @@ STORED_SCHEMA = T.StructType(
 _WIDTHS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 HOUR_COLUMNS = tuple(_WIDTHS)
 
+# Masked names and accounts are hexadecimal digits, which Spark's default, snappy, hardly shrinks.
+COMPRESSION = "zstd"
+
 
 def route_root(root: str, route: str) -> str:
     """The sub-root holding one route (``silver`` or ``dlq``) of a cleaned-rows root."""
@@ -90,6 +93,7 @@ def _replace_partitions(cleaned: DataFrame, root: str, columns: Sequence[str]) -
     (
         out.hint("rebalance", "route", *columns)
         .write.mode("overwrite")
+        .option("compression", COMPRESSION)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("route", *columns)
         .parquet(root)
@@ -224,7 +228,7 @@ def read_silver_range(spark: SparkSession, root: str, start: dt.datetime, end: d
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Rebuild a table in full at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -183,3 +183,13 @@ def test_run_without_dead_letters_reads_empty_dlq(spark):
     storage.write_cleaned(silver.clean(landing_frame(spark, on_time)), root)
     assert storage.read_route(spark, root, settings.ROUTE_DLQ).count() == 0
     assert storage.read_cleaned(spark, root).count() == 1
+
+
+def test_latest_record_shuffles_its_order_once(spark):
+    """Made-up rows: of equal times the greater line wins, and a later row that can't be kept doesn't."""
+    rows = [("f", 1, 5, 1, "a"), ("f", 1, 5, 2, "b"), ("f", 1, 9, 3, None), ("f", 2, 1, 4, None)]
+    records = spark.createDataFrame(rows, "file_name string, transaction_id int, received_time int, line_no int, region string")
+    latest = cleaning.dedup_latest(records, eligible=F.col("region").isNotNull())
+    assert [tuple(r) for r in latest.collect()] == [("f", 1, 5, 2, "b")]
+    exchange = next(line for line in latest._jdf.queryExecution().executedPlan().toString().split("\n") if "partial_max" in line)
+    assert "max_by" not in exchange
