@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlake import settings
 from ledgerlake.functions.money import money_sum
@@ -225,6 +226,39 @@ def weekday_weekend_kpi(kpi: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def branch_region_history(silver: DataFrame) -> DataFrame:
+    """Region history of each branch, one row per branch and region, as a type-2 dimension.
+
+    Regions compare after trimming blanks and upper-casing, so spelling noise does not
+    split a region; UNKNOWN and null branches are left out. ``valid_from`` is the first
+    event seen in the region and ``valid_to`` the first event of the branch's next region
+    (null for the current one). Rows are aggregated per (branch, region) before the
+    ordered window, so the window sees a handful of rows per branch however many
+    transactions a branch has.
+    """
+    region = F.upper(F.trim(F.col("region")))
+    spans = (
+        silver.where(F.col("branch_id").isNotNull() & (region != settings.UNKNOWN))
+        .groupBy("branch_id", region.alias("region"))
+        .agg(
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+            F.count(F.lit(1)).alias("transactions"),
+        )
+    )
+    order = Window.partitionBy("branch_id").orderBy("first_event", "region")
+    return spans.select(
+        "branch_id",
+        "region",
+        "first_event",
+        "last_event",
+        "transactions",
+        F.col("first_event").alias("valid_from"),
+        F.lead("first_event").over(order).alias("valid_to"),
+        F.lead("first_event").over(order).isNull().alias("is_current"),
+    )
+
+
 # Reference SQL (DuckDB, over landing_lines): the three facts over the Silver rows.
 _SILVER_CTE = "WITH silver AS (SELECT * FROM (" + CLEANED_ROWS_SQL + ") WHERE route = 'silver')\n"
 
