@@ -17,6 +17,10 @@ pigeonhole principle similar sets agree in some segments, and need only be compa
 
 Sets that share an entry are candidates. Candidates are gathered into clusters, and every pair
 within a cluster is compared exactly. Equal sets are compared once, as one class.
+
+In a large corpus, texts with a passage in common chain many unrelated sets into one cluster. Such a
+cluster is first split by parity sketches, which are far smaller than the sets: two sketches differ in no
+more bits than their sets do in n-grams, so similar sets stay together.
 """
 
 from __future__ import annotations
@@ -48,9 +52,14 @@ COMMON = 32
 # Sets compared in one task at a time, and rows of their matrix.
 CELL_SETS = 2000
 STRIP = 256
+# Sketches compared in one task at a time, and the most bits of one.
+CELL_SKETCHES = 8000
+SKETCH_WIDTH = 1 << 13
 # Bytes of text hashed at a time, and index entries emitted.
 GROUP_BYTES = 1 << 22
 ENTRIES = 1 << 17
+# Bits kept of an index entry. A chance match only adds a candidate, and zeros take less room in a shuffle.
+ENTRY_BITS = U64(2**64 - 2**16)
 
 
 @dataclass(frozen=True)
@@ -155,6 +164,46 @@ def _set_hash(grams: np.ndarray) -> int:
     return int(mix64(np.array([total], U64)).view(np.int64)[0])
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """Whether an odd number of the set's hashes falls on each of about as many bits as it has n-grams."""
+    width = min(SKETCH_WIDTH, max(64, 1 << (len(grams) - 1).bit_length()))
+    odd = np.bincount((grams & U64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Matrix of which sets can be similar by their sizes and sketches; true for all pairs that are."""
+    possible = np.zeros((len(sizes), len(sizes)), bool)
+    words = np.array([len(s) // 8 for s in sketches])
+    folded, members = np.zeros((0, 0), U64), np.zeros(0, np.int64)
+    for width in np.unique(words)[::-1].tolist():
+        # The halves of a sketch add up to the sketch of half the width.
+        while len(members) and folded.shape[1] > width:
+            half = folded.shape[1] // 2
+            folded = folded[:, :half] ^ folded[:, half:]
+        own = np.flatnonzero(words == width)
+        added = np.frombuffer(b"".join(sketches[i] for i in own), U64).reshape(len(own), width)
+        folded = np.concatenate([folded, added]) if len(members) else added
+        members = np.concatenate([members, own])
+        order = np.argsort(sizes[members], kind="stable")
+        folded, members = folded[order], members[order]
+        ordered = sizes[members]
+        own = np.flatnonzero(words[members] == width)
+        for start in range(0, len(own), 64):
+            rows = own[start : start + 64]
+            low = np.searchsorted(ordered * 100, ordered[rows[0]] * percent)
+            high = np.searchsorted(ordered * percent, ordered[rows[-1]] * 100, "right")
+            different = np.zeros((len(rows), high - low), np.int64)
+            for word in range(width):
+                different += np.bitwise_count(folded[rows, word][:, None] ^ folded[low:high, word])
+            both = ordered[rows][:, None] + ordered[low:high]
+            near = different * (100 + percent) <= both * (100 - percent)
+            possible[members[rows][:, None], members[low:high]] = near
+            possible[members[low:high][:, None], members[rows]] = near.T
+    np.fill_diagonal(possible, False)
+    return possible
+
+
 def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
     """Sketch of n-gram frequencies over all documents: which of its slots are common."""
     slots, part = 1 << SKETCH_BITS, 1 << 16
@@ -186,16 +235,19 @@ def _common_grams(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _index(docs: DataFrame, similarity: Similarity, path: str) -> DataFrame:
-    """Store (doc_id, size, set) for every row, ``set`` being the identity of its set."""
+    """Store (doc_id, size, set, sketch) for every row, ``set`` being the identity of its set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(grams), _set_hash(grams) if len(grams) else None) for grams in _sets(batch.column(1), similarity.words)]
-            columns = [pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "size", "set"])
+            found = [
+                (len(grams), _set_hash(grams), parity_sketch(grams)) if len(grams) else (0, None, None)
+                for grams in _sets(batch.column(1), similarity.words)
+            ]
+            columns = [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "size", "set", "sketch"])
 
     docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        read, "doc_id bigint, size bigint, set bigint"
+        read, "doc_id bigint, size bigint, set bigint, sketch binary"
     ).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
@@ -211,7 +263,7 @@ def _entries(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         def emit() -> pa.RecordBatch:
             owners = np.repeat(np.array(names, np.int64), [len(e) for e in entries])
-            batch = pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(owners)], ["entry", "set"])
+            batch = pa.RecordBatch.from_arrays([pa.array((np.concatenate(entries) & ENTRY_BITS).view(np.int64)), pa.array(owners)], ["entry", "set"])
             names.clear()
             entries.clear()
             return batch
@@ -244,6 +296,51 @@ def _clusters(entries: DataFrame) -> DataFrame:
     return connected_components(chained.select(F.col("before").alias("a"), F.col("set").alias("b")))
 
 
+def _in_cells(members: DataFrame) -> DataFrame:
+    """``members`` once for each cell that they take part in, with their ``block`` and the cell's ``row`` and ``column``.
+
+    A cluster is cut into ``blocks``, and each pair of blocks is a cell.
+    """
+    every = F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+        .withColumn("with", F.explode(every))
+        .withColumns({"row": F.least("block", "with"), "column": F.greatest("block", "with")})
+        .drop("with", "blocks")
+    )
+
+
+def _smallest_partners(similar: np.ndarray) -> np.ndarray:
+    """For every set, the smallest one that the matrix connects it to."""
+    strips = [slice(i, i + STRIP) for i in range(0, len(similar), STRIP)]
+    partner = np.arange(len(similar))
+    while True:
+        nearest = [np.where(similar[strip], partner[None, :], len(similar)).min(axis=1) for strip in strips]
+        least = np.minimum(partner, np.concatenate(nearest))
+        least = least[least]
+        if (least == partner).all():
+            return partner
+        partner = least
+
+
+def _split(clusters: DataFrame, index: DataFrame, percent: int) -> DataFrame:
+    """``clusters`` (set, cluster), with those of more than CELL_SETS sets split into sets that may be similar."""
+    sized = clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("sets")), "cluster")
+    large = sized.filter(F.col("sets") > CELL_SETS).select("set", "cluster", F.ceil(F.col("sets") / CELL_SKETCHES).alias("blocks"))
+    sketches = index.select("set", "size", "sketch").join(large, "set").dropDuplicates(["set"])
+
+    def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches)).sort_by("set")
+        names = table.column("set").to_numpy()
+        partner = _smallest_partners(may_be_similar(table.column("size").to_numpy(), table.column("sketch").to_pylist(), percent))
+        found = partner != np.arange(len(names))
+        yield pa.RecordBatch.from_arrays([pa.array(names[found]), pa.array(names[partner[found]])], ["a", "b"])
+
+    pairs = _in_cells(sketches).groupBy("cluster", "row", "column").applyInArrow(compare, "a bigint, b bigint")
+    parts = connected_components(pairs).toDF("set", "cluster")
+    return sized.filter(F.col("sets") <= CELL_SETS).select("set", "cluster").union(parts)
+
+
 def _compare(grams: list[np.ndarray], other: np.ndarray, percent: int) -> np.ndarray:
     """Matrix of which sets are similar; only pairs on either side of ``other`` or all if it is uniform."""
     sizes = np.array([len(g) for g in grams], np.int64)
@@ -290,17 +387,7 @@ def _verify(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Data
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(grams, pa.list_(pa.int64()))], ["doc_id", "grams"])
 
     sets = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("doc_id").cast("long")))
-    block = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)
-    cells = (
-        members.withColumn("block", block)
-        .withColumn("with", F.explode(every))
-        .select(
-            "set", "doc_id", "copies", "cluster", "block",
-            F.least("block", "with").alias("row"), F.greatest("block", "with").alias("column"),
-        )
-    )
-    placed = sets.mapInArrow(read, "doc_id bigint, grams array<bigint>").join(cells, "doc_id")
+    placed = sets.mapInArrow(read, "doc_id bigint, grams array<bigint>").join(_in_cells(members), "doc_id")
 
     def compare(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
@@ -314,14 +401,7 @@ def _verify(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Data
         similar = _compare(grams, block[first] == key[1].as_py(), similarity.percent)
         strips = [slice(i, i + STRIP) for i in range(0, len(names), STRIP)]
         links = np.concatenate([similar[strip] @ copies[first] for strip in strips])
-        partner = np.arange(len(names))
-        while True:  # names are sorted, so the smallest index is the smallest set
-            nearest = [np.where(similar[strip], partner[None, :], len(names)).min(axis=1) for strip in strips]
-            least = np.minimum(partner, np.concatenate(nearest))
-            least = least[least]
-            if (least == partner).all():
-                break
-            partner = least
+        partner = _smallest_partners(similar)  # names are sorted, so the smallest index is the smallest set
         found = links > 0
         columns = [pa.array(names[found]), pa.array(names[partner[found]]), pa.array(links[found].astype(np.int64))]
         yield pa.RecordBatch.from_arrays(columns, ["set", "partner", "links"])
@@ -343,7 +423,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     path = new_work_dir(spark, "jaccard-join")
     index = _index(docs, similarity, f"{path}/index")
     classes = index.filter("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    clusters = _clusters(_entries(docs, similarity)).withColumnsRenamed({"node": "set", "component": "cluster"})
+    chained = _clusters(_entries(docs, similarity)).withColumnsRenamed({"node": "set", "component": "cluster"})
+    clusters = _split(chained, index, similarity.percent)
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / CELL_SETS).alias("blocks"))
     clusters.join(sizes, "cluster").join(classes, "set").write.parquet(f"{path}/members")
     _verify(docs, spark.read.parquet(f"{path}/members"), similarity).write.parquet(f"{path}/links")

@@ -59,6 +59,29 @@ def test_jaccard_join_equals_comparing_all_pairs(spark, prose, size, percent):
     assert {i: tuple(r)[1:] for i, r in found.items()} == {i: (len(s), component[i], len(links[i])) for i, s in enumerate(sets)}
 
 
+def test_sketches_never_part_similar_sets():
+    draw = np.random.default_rng(3)
+    sets = [draw.integers(0, 2**64, n, np.uint64) for n in (1, 5, 60, 64, 500, 520, 12_000) for _ in range(3)]
+    sets += [np.append(s[: len(s) - len(s) // 10], draw.integers(0, 2**64, len(s) // 12, np.uint64)) for s in sets]
+    possible = jaccard_join.may_be_similar(np.array([len(s) for s in sets]), [jaccard_join.parity_sketch(s) for s in sets], 80)
+    held = [set(s.tolist()) for s in sets]
+    similar = np.array([[a is not b and 100 * len(a & b) >= 80 * len(a | b) for b in held] for a in held])
+    assert possible[similar].all() and (possible == similar).mean() > 0.95 and (possible == possible.T).all()
+
+
+def test_a_shared_passage_keeps_no_large_cluster_together(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", 10)
+    monkeypatch.setattr(jaccard_join, "CELL_SKETCHES", 15)
+    draw = np.random.default_rng(4)
+    sets = [draw.integers(0, 2**63, 200, np.uint64) for _ in range(40)]
+    sets += [np.append(s[5:], draw.integers(0, 2**63, 5, np.uint64)) for s in sets[:8]]
+    rows = [(i, len(s), i, jaccard_join.parity_sketch(s)) for i, s in enumerate(sets)]
+    index = spark.createDataFrame(rows, "doc_id long, size long, set long, sketch binary")
+    chained = spark.createDataFrame([(i, 0) for i in range(len(sets))] + [(90, 90), (91, 90)], "set long, cluster long")
+    found = {tuple(r) for r in jaccard_join._split(chained, index, 80).collect()}
+    assert found == {(i, i % 40) for i in (*range(8), *range(40, 48))} | {(90, 90), (91, 90)}
+
+
 def test_jaccard_join_of_an_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.link_documents(empty).count() == 0
