@@ -138,10 +138,12 @@ class PieceEncoder(WordwiseEncoder):
         model = PieceModel.parse(data)
         super().__init__(model.tokenizer(), model.tokenizer(whole_texts=False), MARK)
         self._alone = model.words_stand_alone() and model.add_dummy_prefix
-        self._unusual = re.compile(rf"^\s| \s|\s$|{MARK}")
         self._reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.differing = 0
 
+    def _is_unusual(self, text: str) -> bool:
+        return MARK in text or super()._is_unusual(text)
+
     def _compare(self, texts: list[str], found: list[np.ndarray]) -> None:
         expected = self._reference.encode(texts, num_threads=1)
         self.differing += sum(a.tolist() != b for a, b in zip(found, expected))

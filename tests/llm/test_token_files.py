@@ -49,6 +49,20 @@ def test_token_store_holds_what_the_tokenizer_gives(spark):
     assert some == {i: found[i] for i in (0, 15, 18)}
 
 
+def test_encoder_goes_on_with_its_most_used_words(monkeypatch):
+    """Made-up words: when too many are remembered, those in use are not encoded again."""
+    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 40)
+    tokenizer = Tokenizer.from_file(str(file("byte_bpe_50k.json")))
+    encoder, learnt = token_store.WordwiseEncoder(tokenizer), []
+    new_words = encoder._new_words
+    monkeypatch.setattr(encoder, "_new_words", lambda words: learnt.extend(words) or new_words(words))
+    for i in range(20):
+        texts = [f"the common Größe, of\nlines. x{i}{k} it's {'ab' * k}q{i}. common" for k in range(9)]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [tokenizer.encode(t).ids for t in texts]
+    assert learnt.count("common") == learnt.count("Größe,") == learnt.count("of\nlines.") == 1
+    assert len(encoder._words) < 80
+
+
 def test_pieces_equal_sentencepiece_and_decode_to_the_text(spark):
     data = file("piece_bpe_32k.model").read_bytes()
     reference = sentencepiece.SentencePieceProcessor(model_proto=data)
